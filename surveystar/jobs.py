@@ -273,3 +273,142 @@ def landing_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_file_report(spark: SparkSession, folder: str) -> DataFrame:
     return LA.late_file_report(landing_objects(spark, folder))
+
+
+# ---------------------------------------------------------------- pay and usage reports
+
+def language_usage_pay(spark: SparkSession, folder: str) -> DataFrame:
+    """For each programming language: respondents, joined fact rows, mean pay, total cents."""
+    from surveystar.plans import usage as U
+    return U.language_usage_pay(fact(spark, folder), pairs(spark, folder), seed(spark, folder))
+
+
+def label_usage_pay(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import usage as U
+    return U.label_usage_pay(fact(spark, folder), pairs(spark, folder), seed(spark, folder))
+
+
+def top_languages_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import usage as U
+    return U.top_labels_per_country(fact(spark, folder), pairs(spark, folder), seed(spark, folder))
+
+
+def ai_workflow_stance(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import usage as U
+    return U.ai_workflow_stance(pairs(spark, folder), seed(spark, folder))
+
+
+def approx_distinct_per_label(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import usage as U
+    matched = B.lookup_items(B.bridge_items(clean(spark, folder), SPEC), seed(spark, folder), "inner")
+    return U.approx_distinct_per_label(matched)
+
+
+def respondent_stack_arrays(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import usage as U
+    return U.respondent_stack_arrays(fact(spark, folder), pairs(spark, folder))
+
+
+def bridge_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import usage as U
+    return U.bridge_integrity_check(fact(spark, folder), pairs(spark, folder), seed(spark, folder))
+
+
+def pay_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import pay as PP
+    return PP.pay_by_country(fact(spark, folder))
+
+
+def pay_rollup_country_edlevel(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import pay as PP
+    return PP.pay_rollup_country_edlevel(fact(spark, folder))
+
+
+def pay_by_experience_band(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import pay as PP
+    return PP.pay_by_experience_band(fact(spark, folder))
+
+
+def experience_pay_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import pay as PP
+    return PP.experience_pay_correlation(fact(spark, folder))
+
+
+def approx_pay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import pay as PP
+    return PP.approx_pay_quantiles(fact(spark, folder))
+
+
+def language_pay_premium(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import pay as PP
+    return PP.language_pay_premium(fact(spark, folder), pairs(spark, folder), seed(spark, folder))
+
+
+# ---------------------------------------------------------------- audits
+
+def screening_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import reports as RP
+    return RP.screening_funnel(responses(spark, folder), latest_rates(spark, folder))
+
+
+def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import reports as RP
+    return RP.landing_file_audit(landing_objects(spark, folder), responses(spark, folder), latest_rates(spark, folder))
+
+
+def currency_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import reports as RP
+    return RP.currency_coverage_report(responses(spark, folder), latest_rates(spark, folder))
+
+
+def duplicate_response_report(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import reports as RP
+    return RP.duplicate_response_report(responses(spark, folder))
+
+
+def unlisted_item_top(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import reports as RP
+    return RP.unlisted_item_top(B.unmatched_items(clean(spark, folder), seed(spark, folder), SPEC))
+
+
+# ---------------------------------------------------------------- co-use graph, itemsets, models
+
+def tech_pair_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import cooccurrence as CO
+    return CO.tech_pair_cooccurrence(pairs(spark, folder))
+
+
+def tech_cooccurrence_components(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import cooccurrence as CO
+    return CO.tech_cooccurrence_components(pairs(spark, folder))
+
+
+def tech_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import cooccurrence as CO
+    return CO.tech_pagerank(pairs(spark, folder))
+
+
+def frequent_tech_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import itemsets as IT
+    return IT.frequent_tech_itemsets(fact(spark, folder), pairs(spark, folder))
+
+
+def tech_association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import itemsets as IT
+    return IT.tech_association_rules(fact(spark, folder), pairs(spark, folder))
+
+
+def tech_stack_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import models as M
+    from surveystar.plans import usage as U
+    return M.tech_stack_clusters(U.respondent_stack_arrays(fact(spark, folder), pairs(spark, folder)))
+
+
+def salary_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on respondents outside the hold-out, save the model, score the hold-out."""
+    from surveystar.plans import models as M
+    from surveystar.plans import usage as U
+    facts = fact(spark, folder)
+    examples = M.salary_examples(facts, U.respondent_stack_arrays(facts, pairs(spark, folder)))
+    model = M.train_salary_model(examples, new_output_dir(spark, "salary-model"))
+    return M.score_salary(model, examples)
