@@ -47,3 +47,34 @@ def sentinel_to_int(text: Column | str) -> Column:
     t = _col(text)
     whole = F.substring_index(F.trim(t), ".", 1)
     return F.when(t.rlike(INTEGER_TEXT_PATTERN), whole.try_cast("int"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the per-row list and number functions over ``responses``, for tests.
+
+def _sql_int(col: str) -> str:
+    return (f"CASE WHEN regexp_matches({col}, '^ *[+-]?[0-9]+([.][0-9]*)? *$') "
+            f"THEN TRY_CAST(split_part(trim({col}, ' '), '.', 1) AS INTEGER) END")
+
+
+SENTINEL_TO_INT_SQL = (f"SELECT ResponseId, source_file, {_sql_int('YearsCode')} AS YearsCode, "
+                       f"{_sql_int('WorkExp')} AS WorkExp FROM responses")
+MULTISELECT_SPLIT_SQL = "SELECT ResponseId, source_file, string_split(LanguageHaveWorkedWith, ';') AS items FROM responses"
+MULTISELECT_EXPLODE_SQL = (
+    "SELECT ResponseId, source_file, CAST(pos AS INTEGER) AS pos, item FROM ("
+    "SELECT ResponseId, source_file, unnest(string_split(LanguageHaveWorkedWith, ';')) AS item, "
+    "generate_subscripts(string_split(LanguageHaveWorkedWith, ';'), 1) - 1 AS pos FROM responses "
+    "WHERE LanguageHaveWorkedWith IS NOT NULL)")
+ITEM_TRIM_SQL = f"SELECT *, trim(item, ' ') AS trimmed FROM ({MULTISELECT_EXPLODE_SQL})"
+FILTER_EMPTY_ITEMS_SQL = f"SELECT ResponseId, source_file, pos, trimmed FROM ({ITEM_TRIM_SQL}) WHERE trimmed <> ''"
+
+
+def _multiselect_count_sql() -> str:
+    from surveystar.spec import DEVELOPER_SURVEY
+    counts = ", ".join(
+        f"CAST(len(list_filter(string_split({b.column}, ';'), lambda x: x <> '' AND x <> 'NA')) AS INTEGER) "
+        f"AS {b.count_column}" for b in DEVELOPER_SURVEY.counted_bridges)
+    return f"SELECT ResponseId, source_file, {counts} FROM responses"
+
+
+MULTISELECT_COUNT_SQL = _multiselect_count_sql()

@@ -68,3 +68,16 @@ def usd_divide_round(amount: Column | str, rate: Column | str) -> Column:
 def cents(usd: Column | str) -> Column:
     """Whole cents of a dollar value, for exact integer sums of pay."""
     return F.floor(_col(usd) * F.lit(100.0) + F.lit(0.5))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the per-row pay functions over the ``responses`` table, used by tests.
+
+_SQL_CODE = r"nullif(regexp_extract(Currency, '[^ \t\n\r\x0B\f]+', 0), '')"
+_SQL_AMOUNT = (r"CASE WHEN regexp_matches(CompTotal, '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$') "
+               r"AND isfinite(TRY_CAST(trim(CompTotal, ' ') AS DOUBLE)) THEN trunc(TRY_CAST(trim(CompTotal, ' ') AS DOUBLE)) END")
+
+PAY_NULL_GUARD_SQL = ("SELECT ResponseId, source_file, (Currency IS NULL OR Currency = 'NA' OR CompTotal IS NULL "
+                      "OR CompTotal = 'None') AS guarded FROM responses")
+CURRENCY_CODE_SQL = f"SELECT ResponseId, source_file, Currency, {_SQL_CODE} AS code FROM responses"
+AMOUNT_PARSE_SQL = f"SELECT ResponseId, source_file, CompTotal, {_SQL_AMOUNT} AS amount FROM responses"

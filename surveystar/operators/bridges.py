@@ -34,21 +34,25 @@ def exploded_items(df: DataFrame, column: str, key: str = "ResponseId",
 
 
 def bridge_items(df: DataFrame, spec: SurveySpec = DEVELOPER_SURVEY,
-                 bridges: Sequence[BridgeSpec] | None = None) -> DataFrame:
-    """Trimmed, non-empty items of every bridge column as ``(bridge, dimension, key, item)``."""
+                 bridges: Sequence[BridgeSpec] | None = None, extra: Sequence[str] = ()) -> DataFrame:
+    """Trimmed, non-empty items of every bridge column as ``(bridge, dimension, key, item)``.
+
+    ``extra`` names further columns carried along (for example ``source_file``).
+    """
     bridges = _bridges(spec, bridges)
+    carried = [spec.key, *extra]
     cells = F.array(*[
         F.struct(F.lit(b.bridge).alias("bridge"), F.lit(b.dimension).alias("dimension"),
                  F.col(f"`{b.column}`").alias("cell"))
         for b in bridges
     ])
-    tagged = df.select(spec.key, F.inline(cells))
+    tagged = df.select(*carried, F.inline(cells))
     items = tagged.select(
-        "bridge", "dimension", spec.key,
+        "bridge", "dimension", *carried,
         F.explode(multiselect_split(F.col("cell"), spec.list_delimiter)).alias("raw"),
     )
     return (
-        items.select("bridge", "dimension", spec.key, item_trim(F.col("raw")).alias("item"))
+        items.select("bridge", "dimension", *carried, item_trim(F.col("raw")).alias("item"))
         .where(F.col("item") != F.lit(""))
     )
 
@@ -117,3 +121,58 @@ def unmatched_items(clean: DataFrame, labels: DataFrame, spec: SurveySpec = DEVE
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct(spec.key).alias("respondents"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the bridge outputs, built on the load's CTEs (``clean``). ``seed``
+# numbers labels, ``items`` holds trimmed non-empty items of all 14 columns, ``matched`` the
+# items with a label and ``pairs`` the distinct bridge rows.
+
+def _items_sql(bridges) -> str:
+    parts = [
+        f"SELECT '{b.bridge}' AS bridge, '{b.dimension}' AS dimension, ResponseId, "
+        f"trim(unnest(string_split(\"{b.column}\", ';')), ' ') AS item FROM clean"
+        for b in bridges
+    ]
+    return "SELECT * FROM (" + " UNION ALL ".join(parts) + ") WHERE item <> ''"
+
+
+SEED_SQL = ("SELECT dimension, CAST(count(*) OVER (PARTITION BY dimension ORDER BY seed_order) AS INTEGER) AS id, "
+            "name FROM vocab_labels")
+
+
+def bridge_sql_ctes(load_ctes: str, bridges=DEVELOPER_SURVEY.bridges) -> str:
+    return load_ctes + f""",
+seed AS ({SEED_SQL}),
+items AS ({_items_sql(bridges)}),
+matched AS (SELECT i.bridge, i.dimension, i.ResponseId, i.item, s.id FROM items i
+            JOIN seed s ON s.dimension = i.dimension AND s.name = i.item),
+pairs AS (SELECT DISTINCT bridge, ResponseId, id FROM matched)
+"""
+
+
+def _bridge_sql() -> dict[str, str]:
+    from surveystar.operators.clean import LOAD_SQL_CTES
+    lang = [b for b in DEVELOPER_SURVEY.bridges if b.column == "LanguageHaveWorkedWith"]
+    one = bridge_sql_ctes(LOAD_SQL_CTES, lang)
+    every = bridge_sql_ctes(LOAD_SQL_CTES)
+    return {
+        "lookup": one + "SELECT i.ResponseId, i.item, s.id FROM items i LEFT JOIN seed s "
+                        "ON s.dimension = i.dimension AND s.name = i.item",
+        "match": one + "SELECT ResponseId, item, id FROM matched",
+        "pairs": one + "SELECT ResponseId, id FROM pairs",
+        "all": every + "SELECT bridge, ResponseId, id FROM pairs",
+        "unmatched": every + (
+            "SELECT bridge, item, count(*) AS occurrences, count(DISTINCT ResponseId) AS respondents FROM items i "
+            "WHERE NOT EXISTS (SELECT 1 FROM seed s WHERE s.dimension = i.dimension AND s.name = i.item) "
+            "GROUP BY bridge, item"),
+    }
+
+
+_SQL = _bridge_sql()
+DIMENSION_LOOKUP_SQL = _SQL["lookup"]
+DIMENSION_MATCH_SQL = _SQL["match"]
+DISTINCT_PAIRS_SQL = _SQL["pairs"]
+BUILD_BRIDGE_SQL = _SQL["pairs"]
+BRIDGES_ALL_SQL = _SQL["all"]
+UNMATCHED_ITEMS_SQL = _SQL["unmatched"]

@@ -64,3 +64,19 @@ def seed_dimensions(labels: DataFrame, sink, mode: str = "errorifexists") -> Dat
     for name in names:
         sink.write(seed.where(F.col("dimension") == F.lit(name)).select("id", "name"), name, mode)
     return seed
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over ``vocab_labels``, used by tests.
+
+DIMENSION_KEYS_SQL = ("SELECT dimension, name, CAST(count(*) OVER (PARTITION BY dimension ORDER BY seed_order) "
+                      "AS INTEGER) AS id FROM vocab_labels")
+DIMENSION_SEED_SQL = f"SELECT dimension, id, name FROM ({DIMENSION_KEYS_SQL})"
+PROJECT_DIMENSION_SQL = f"SELECT name AS dim_name, id FROM ({DIMENSION_KEYS_SQL}) WHERE dimension = 'ProgrammingLanguage'"
+DIMENSION_CONSTRAINTS_SQL = """
+SELECT dimension, 'null_name' AS kind, CAST(NULL AS VARCHAR) AS value, CAST(1 AS BIGINT) AS count
+FROM vocab_labels WHERE name IS NULL
+UNION ALL
+SELECT dimension, 'repeated_name', name, count(*) FROM vocab_labels WHERE name IS NOT NULL
+GROUP BY dimension, name HAVING count(*) > 1
+"""

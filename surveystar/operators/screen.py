@@ -73,3 +73,25 @@ def drop_columns(df: DataFrame, names: Iterable[str] = DEVELOPER_SURVEY.drop_col
 def screen_responses(responses: DataFrame, spec: SurveySpec = DEVELOPER_SURVEY) -> DataFrame:
     """Keep eligible rows (all four rules), then drop the columns the load never uses."""
     return drop_columns(responses.where(is_eligible(spec)), spec.drop_columns)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of screening over ``responses``, used by tests.
+
+def _kept_columns_sql() -> str:
+    from surveystar.sources.csv import EXPORT_COLUMNS
+    unwanted = {_normalized(n) for n in DEVELOPER_SURVEY.drop_columns}
+    kept = [c for c in EXPORT_COLUMNS if _normalized(c) not in unwanted]
+    return ", ".join(f'"{c}"' for c in [*kept, *DEVELOPER_SURVEY.provenance_columns])
+
+
+_ELIGIBLE_SQL = ("\"Check\" = 'Apples' AND MainBranch = 'I am a developer by profession' AND Employment IN ("
+                 + ", ".join("'" + v + "'" for v in DEVELOPER_SURVEY.employment_answers) + ") AND CompTotal <> 'NA'")
+
+DROP_COLUMNS_SQL = f"SELECT {_kept_columns_sql()} FROM responses"
+SCREEN_RESPONSES_SQL = f"SELECT {_kept_columns_sql()} FROM responses WHERE {_ELIGIBLE_SQL}"
+FILTER_ATTENTION_CHECK_SQL = "SELECT * FROM responses WHERE \"Check\" = 'Apples'"
+FILTER_PROFESSIONAL_SQL = "SELECT * FROM responses WHERE MainBranch = 'I am a developer by profession'"
+FILTER_EMPLOYMENT_SQL = ("SELECT * FROM responses WHERE Employment IN ("
+                         + ", ".join("'" + v + "'" for v in DEVELOPER_SURVEY.employment_answers) + ")")
+FILTER_PAY_PRESENT_SQL = "SELECT * FROM responses WHERE CompTotal <> 'NA'"

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveystar.operators.bridges import bridges_all, unmatched_items
-from surveystar.operators.clean import clean_responses, usd_pay, rate_lookup, under_cap
+from surveystar.operators.clean import LOAD_SQL_CTES, clean_responses, rate_lookup, under_cap, usd_pay
 from surveystar.operators.screen import drop_columns, passes, screening_rules
 from surveystar.spec import DEVELOPER_SURVEY, SurveySpec
 
@@ -103,3 +103,27 @@ def load_star_schema(responses: DataFrame, rates: DataFrame, labels: DataFrame,
         clean.unpersist()
     return {"fact": tables.fact, "bridges": tables.bridges, "unmatched": tables.unmatched,
             "quarantine": tables.quarantine}
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the load outputs, built on ``LOAD_SQL_CTES``; used by tests.
+
+# Fact columns as the reference SQL selects them from ``clean``.
+FACT_SQL_COLUMNS = ", ".join(
+    'usd AS "CompTotal(USD)"' if c == DEVELOPER_SURVEY.usd_column else f'"{c}"'
+    for c in DEVELOPER_SURVEY.fact_columns)
+
+STAR_SCHEMA_LOAD_SQL = LOAD_SQL_CTES + f"SELECT {FACT_SQL_COLUMNS} FROM clean"
+
+REJECTED_RESPONSES_SQL = LOAD_SQL_CTES + "SELECT ResponseId, source_file, reason FROM outcome WHERE reason IS NOT NULL"
+
+def _clean_responses_sql() -> str:
+    from surveystar.operators.screen import _kept_columns_sql
+    counts = ", ".join(b.count_column for b in DEVELOPER_SURVEY.counted_bridges)
+    return LOAD_SQL_CTES + f'SELECT {_kept_columns_sql()}, {counts}, usd AS "CompTotal(USD)" FROM clean'
+
+
+CLEAN_RESPONSES_SQL = _clean_responses_sql()
+
+PROJECT_RESIDUAL_SQL = LOAD_SQL_CTES + ("SELECT ResponseId, " + ", ".join(f'"{b.column}"' for b in DEVELOPER_SURVEY.bridges)
+                                        + ", source_file, landed_at FROM clean")

@@ -192,3 +192,22 @@ def tech_pagerank(pairs: DataFrame, bridge: str = "RespondentLanguage", spec: Su
     """Centrality of labels in the co-use graph weighted by respondents using both."""
     edges = tech_pair_cooccurrence(pairs, bridge, spec).select("id_a", "id_b", F.col("together").cast("double").alias("weight"))
     return pagerank(label_nodes(pairs, bridge), edges, damping)
+
+
+# ---------------------------------------------------------------- reference SQL
+# A DuckDB statement of the pair counts by brute force (a self-join), used by tests only.
+
+def _pairs_sql() -> str:
+    from surveystar.operators.bridges import bridge_sql_ctes
+    from surveystar.operators.clean import LOAD_SQL_CTES
+    return bridge_sql_ctes(LOAD_SQL_CTES) + """
+, lp AS (SELECT ResponseId, id FROM pairs WHERE bridge = 'RespondentLanguage'),
+n AS (SELECT id, count(*) AS n FROM lp GROUP BY id)
+SELECT a.id AS id_a, b.id AS id_b, count(*) AS together, count(*) / (na.n + nb.n - count(*)) AS jaccard
+FROM lp a JOIN lp b ON a.ResponseId = b.ResponseId AND a.id < b.id
+JOIN n na ON na.id = a.id JOIN n nb ON nb.id = b.id
+GROUP BY a.id, b.id, na.n, nb.n
+"""
+
+
+TECH_PAIR_COOCCURRENCE_SQL = _pairs_sql()

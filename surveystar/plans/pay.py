@@ -67,11 +67,14 @@ def pay_by_experience_band(fact: DataFrame, spec: SurveySpec = DEVELOPER_SURVEY)
 
 
 def experience_pay_correlation(fact: DataFrame, spec: SurveySpec = DEVELOPER_SURVEY) -> DataFrame:
-    """Per country: Pearson correlation of years coding and pay, and the least-squares slope."""
+    """Per country: Pearson correlation of years coding and pay, and the least-squares slope.
+
+    Both come from the sample covariance and variances (algebraic, combined map-side); they are
+    NULL for fewer than two rows or a zero variance, where they are undefined.
+    """
     x, y = F.col("YearsCode").cast("double"), _usd(spec)
     stats = fact.where(F.col("YearsCode").isNotNull()).groupBy("Country").agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr(x, y).alias("__r"),
         F.covar_samp(x, y).alias("__cov"),
         F.var_samp(x).alias("__vx"),
         F.var_samp(y).alias("__vy"),
@@ -79,8 +82,8 @@ def experience_pay_correlation(fact: DataFrame, spec: SurveySpec = DEVELOPER_SUR
     defined = (F.col("n") >= 2) & (F.col("__vx") > 0) & (F.col("__vy") > 0)
     return stats.select(
         "Country", "n",
-        F.when(defined, F.col("__r")).alias("pearson"),
-        F.when(defined, F.col("__cov") / F.col("__vx")).alias("slope_usd_per_year"),
+        F.when(defined, F.try_divide(F.col("__cov"), F.sqrt(F.col("__vx") * F.col("__vy")))).alias("pearson"),
+        F.when(defined, F.try_divide(F.col("__cov"), F.col("__vx"))).alias("slope_usd_per_year"),
     )
 
 
@@ -134,3 +137,61 @@ def language_pay_premium(fact: DataFrame, pairs: DataFrame, seed: DataFrame,
         mean_users.alias("mean_users"), mean_non.alias("mean_non_users"))
     premium = F.when(F.col("mean_non_users") != 0, F.col("mean_users") / F.col("mean_non_users") - 1)
     return out.withColumn("premium", premium)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the pay summaries over the load's ``clean`` CTE; used by tests.
+
+def _pay_base_sql() -> str:
+    from surveystar.operators.clean import LOAD_SQL_CTES
+    return LOAD_SQL_CTES
+
+
+PAY_SQL_CTES = _pay_base_sql()
+
+PAY_BY_COUNTRY_SQL = PAY_SQL_CTES + """
+SELECT Country, count(*) AS fact_rows, count(DISTINCT ResponseId) AS respondents, avg(usd) AS mean_usd,
+       median(usd) AS median_usd, min(usd) AS min_usd, max(usd) AS max_usd
+FROM clean GROUP BY Country
+"""
+
+PAY_ROLLUP_COUNTRY_EDLEVEL_SQL = PAY_SQL_CTES + """
+SELECT CAST(CASE grouping(Country, EdLevel) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
+       Country, EdLevel, count(*) AS fact_rows, avg(usd) AS mean_usd
+FROM clean GROUP BY ROLLUP (Country, EdLevel)
+"""
+
+PAY_BY_EXPERIENCE_BAND_SQL = PAY_SQL_CTES + """
+SELECT band, count(*) AS fact_rows, avg(usd) AS mean_usd, median(usd) AS median_usd FROM (
+    SELECT CASE WHEN YearsCode IS NULL THEN 'unknown' WHEN YearsCode < 5 THEN '0-4' WHEN YearsCode < 10 THEN '5-9'
+                WHEN YearsCode < 20 THEN '10-19' WHEN YearsCode < 30 THEN '20-29' ELSE '30+' END AS band, usd
+    FROM clean
+) GROUP BY band
+"""
+
+EXPERIENCE_PAY_CORRELATION_SQL = PAY_SQL_CTES + """
+SELECT Country, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_samp(YearsCode) > 0 AND var_samp(usd) > 0 THEN corr(YearsCode, usd) END AS pearson,
+       CASE WHEN count(*) >= 2 AND var_samp(YearsCode) > 0 AND var_samp(usd) > 0
+            THEN covar_samp(YearsCode, usd) / var_samp(YearsCode) END AS slope_usd_per_year
+FROM clean WHERE YearsCode IS NOT NULL GROUP BY Country
+"""
+
+
+def _premium_sql() -> str:
+    from surveystar.operators.bridges import bridge_sql_ctes
+    return bridge_sql_ctes(PAY_SQL_CTES) + """
+, tot AS (SELECT count(*) AS n, sum(usd) AS s FROM clean),
+u AS (
+    SELECT p.id, count(*) AS users, sum(f.usd) AS su FROM pairs p JOIN clean f ON f.ResponseId = p.ResponseId
+    WHERE p.bridge = 'RespondentLanguage' GROUP BY p.id
+)
+SELECT u.id, s.name AS label, u.users, tot.n - u.users AS non_users, u.su / u.users AS mean_users,
+       CASE WHEN tot.n - u.users > 0 THEN (tot.s - u.su) / (tot.n - u.users) END AS mean_non_users,
+       CASE WHEN tot.n - u.users > 0 AND tot.s - u.su <> 0
+            THEN (u.su / u.users) / ((tot.s - u.su) / (tot.n - u.users)) - 1 END AS premium
+FROM u, tot, seed s WHERE s.dimension = 'ProgrammingLanguage' AND s.id = u.id
+"""
+
+
+LANGUAGE_PAY_PREMIUM_SQL = _premium_sql()

@@ -111,3 +111,67 @@ def unlisted_item_top(unmatched: DataFrame, top: int = 20) -> DataFrame:
     ranked = unmatched.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     return ranked.select("bridge", F.col("rank").cast("int"), "item",
                          F.col("occurrences").cast("bigint"), F.col("respondents").cast("bigint"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the audits, built on the load's CTEs; used by tests.
+
+def _reports_sql() -> dict[str, str]:
+    from surveystar.operators.bridges import UNMATCHED_ITEMS_SQL
+    from surveystar.operators.clean import LOAD_SQL_CTES
+    from surveystar.sources.csv import EXPORT_COLUMNS
+    fail = ("CASE reason WHEN 'attention_check' THEN 2 WHEN 'professional' THEN 3 WHEN 'employment' THEN 4 "
+            "WHEN 'pay_present' THEN 5 WHEN 'no_usd' THEN 6 WHEN 'over_cap' THEN 7 ELSE 8 END")
+    stages = ["raw", *[s for s, _ in FUNNEL]]
+    funnel = " UNION ALL ".join(
+        f"SELECT {i + 1} AS step, '{name}' AS stage, CAST(count(*) FILTER (WHERE {fail} > {i + 1}) AS BIGINT) AS rows "
+        f"FROM outcome" for i, name in enumerate(stages))
+    answers = ", ".join(f'"{c}"' for c in EXPORT_COLUMNS if c != "ResponseId")
+    return {
+        "funnel": LOAD_SQL_CTES + funnel,
+        "audit": LOAD_SQL_CTES + """
+, per AS (
+    SELECT source_file, count(*) AS lines,
+           count(*) FILTER (WHERE reason IS NULL OR reason IN ('no_usd', 'over_cap')) AS screened,
+           count(*) FILTER (WHERE reason IS NULL) AS loaded
+    FROM outcome GROUP BY source_file
+)
+SELECT o.object_key, o.landed_at, CAST(coalesce(lines, 0) AS BIGINT) AS lines,
+       CAST(coalesce(screened, 0) AS BIGINT) AS screened, CAST(coalesce(loaded, 0) AS BIGINT) AS loaded
+FROM landing_objects o LEFT JOIN per ON per.source_file = o.object_key
+WHERE starts_with(o.object_key, 'raw-data/') AND ends_with(o.object_key, '.csv')
+""",
+        "coverage": LOAD_SQL_CTES + """
+, s AS (
+    SELECT *, CASE WHEN Currency IS NULL OR Currency = 'NA' THEN NULL ELSE __code END AS code2
+    FROM outcome WHERE reason IS NULL OR reason IN ('no_usd', 'over_cap')
+)
+SELECT code2 AS code, count(*) AS rows, count(*) FILTER (WHERE r.code IS NULL) AS no_rate,
+       count(*) FILTER (WHERE r.code IS NOT NULL AND (__amount IS NULL OR CompTotal = 'None')) AS bad_amount,
+       count(*) FILTER (WHERE usd IS NOT NULL) AS converted, count(*) FILTER (WHERE usd > 1000000) AS over_cap
+FROM s LEFT JOIN rates r ON r.code = s.code2 GROUP BY code2
+""",
+        "duplicates": f"""
+WITH rep AS (SELECT ResponseId FROM responses GROUP BY ResponseId HAVING count(*) > 1),
+versions AS (SELECT ResponseId, count(*) AS versions FROM (
+    SELECT DISTINCT ResponseId, {answers} FROM responses WHERE ResponseId IN (SELECT ResponseId FROM rep)
+) GROUP BY ResponseId)
+SELECT r.ResponseId, count(*) AS rows, count(DISTINCT source_file) AS files, any_value(v.versions) AS versions,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM responses r JOIN versions v ON v.ResponseId = r.ResponseId GROUP BY r.ResponseId
+""",
+        "unlisted": f"""
+SELECT bridge, CAST(rn AS INTEGER) AS rank, item, occurrences, respondents FROM (
+    SELECT *, row_number() OVER (PARTITION BY bridge ORDER BY occurrences DESC, item ASC) AS rn
+    FROM ({UNMATCHED_ITEMS_SQL})
+) WHERE rn <= 20
+""",
+    }
+
+
+_SQL = _reports_sql()
+SCREENING_FUNNEL_SQL = _SQL["funnel"]
+LANDING_FILE_AUDIT_SQL = _SQL["audit"]
+CURRENCY_COVERAGE_REPORT_SQL = _SQL["coverage"]
+DUPLICATE_RESPONSE_REPORT_SQL = _SQL["duplicates"]
+UNLISTED_ITEM_TOP_SQL = _SQL["unlisted"]

@@ -91,3 +91,26 @@ def read_rates_json(spark: SparkSession, path: str) -> DataFrame:
     )
     return doc.select("fetched_at", "base", "code", "rate")
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over ``rate_snapshots``, used by tests.
+
+RATES_SCAN_SQL = """
+SELECT code, min(rate) AS rate
+FROM rate_snapshots WHERE fetched_at = (SELECT max(fetched_at) FROM rate_snapshots)
+GROUP BY code HAVING count(*) = 1 AND min(base) = 'USD' AND min(rate) > 0 AND isfinite(min(rate))
+"""
+
+RATES_SNAPSHOT_VALIDATION_SQL = """
+SELECT fetched_at, code, reason, rows FROM (
+    SELECT fetched_at, code, count(*) AS rows, CASE
+        WHEN count(*) > 1 THEN 'repeated_code'
+        WHEN min(base) <> 'USD' OR max(base) <> 'USD' THEN 'bad_base'
+        WHEN min(rate) IS NULL THEN 'null_rate'
+        WHEN isnan(min(rate)) OR min(rate) <= 0 THEN 'non_positive_rate'
+        WHEN NOT isfinite(min(rate)) THEN 'non_finite_rate'
+        END AS reason
+    FROM rate_snapshots GROUP BY fetched_at, code
+) WHERE reason IS NOT NULL
+"""
