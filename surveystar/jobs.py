@@ -18,7 +18,7 @@ from surveystar.operators import clean as C
 from surveystar.operators import dimensions as D
 from surveystar.operators import screen as S
 from surveystar.operators import star as ST
-from surveystar.session import new_output_dir, read_table
+from surveystar.session import new_output_dir, read_table, spread_small_scan
 from surveystar.sources import landing as LA
 from surveystar.sources import rates as R
 from surveystar.sources.sinks import ParquetSink
@@ -30,7 +30,7 @@ DEFAULT_COLUMN = "LanguageHaveWorkedWith"
 # ---------------------------------------------------------------- inputs
 
 def responses(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "responses")
+    return spread_small_scan(read_table(spark, folder, "responses"))
 
 
 def snapshots(spark: SparkSession, folder: str) -> DataFrame:

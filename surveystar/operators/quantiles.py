@@ -10,6 +10,9 @@ This operator finds the middle values by counting instead:
    window over one bucket, a fraction of a group) gives every distinct value's exact rank,
 4. the values holding the middle rank(s) are kept; the median is their mean.
 
+The counted table is written once as a reliable checkpoint (to the session's checkpoint
+directory), so the input is evaluated once and a lost executor does not restart it.
+
 The approximate split points only decide how work is divided; the ranks, and so the result,
 are exact. Group keys may be NULL; NULL values are ignored, as ``median`` does.
 """
@@ -22,6 +25,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from surveystar.session import work_root
+
 
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
     renamed = right
@@ -33,7 +38,7 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], extra:
 
 
 def grouped_median(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None,
-                   out: str = "median", buckets: int = 64) -> DataFrame:
+                   out: str = "median", buckets: int = 32) -> DataFrame:
     """Exact median of ``value`` per group of ``keys`` as ``(*keys, out)``.
 
     ``weight`` optionally names a positive integer column: a row then stands for that many
@@ -42,11 +47,14 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str, weight: str |
     keys = list(keys)
     w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
     values = df.select(*keys, F.col(value).cast("double").alias("__v"), w.alias("__w")).where(F.col("__v").isNotNull())
-    counted = values.groupBy(*keys, "__v").agg(F.sum("__w").alias("__w"))
+    # Counted once and checkpointed: every later step reads it, and the input need not be
+    # recomputed for each of them.
+    work_root(df.sparkSession)
+    counted = values.groupBy(*keys, "__v").agg(F.sum("__w").alias("__w")).checkpoint(eager=True)
 
     fractions = [i / buckets for i in range(1, buckets)]
     splits = counted.groupBy(*keys).agg(
-        F.percentile_approx("__v", fractions, 10_000).alias("__splits"),
+        F.percentile_approx("__v", fractions, 1_000).alias("__splits"),
         F.sum("__w").alias("__n"),
     )
     bucketed = _join_on_keys(counted, splits, keys).withColumn(

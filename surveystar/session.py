@@ -61,3 +61,15 @@ def _join(root: str, leaf: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the Parquet tables stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(_join(folder, f"{name}.parquet"))
+
+
+def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's cores over all of them.
+
+    A small Parquet file with one row group is read by one task, and every narrow step after
+    it (screening, conversion, exploding lists) would run in that task. Large inputs already
+    scan in many partitions and are returned unchanged, so no shuffle is added at scale. The
+    spread is round-robin, so a frequent key cannot crowd one partition.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
