@@ -18,7 +18,7 @@ from surveystar.operators import clean as C
 from surveystar.operators import dimensions as D
 from surveystar.operators import screen as S
 from surveystar.operators import star as ST
-from surveystar.session import new_output_dir, read_table, spread_small_scan
+from surveystar.session import new_output_dir, read_table, spread_small_scan, work_root
 from surveystar.sources import landing as LA
 from surveystar.sources import rates as R
 from surveystar.sources.sinks import ParquetSink
@@ -260,6 +260,9 @@ def rejected_responses(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- sources
 
 def rates_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable rates of the latest snapshot; the codes left out are written with their reason."""
+    sink = ParquetSink(new_output_dir(spark, "rates"))
+    sink.write(R.rates_rejections(snapshots(spark, folder)), "rate_rejections", "errorifexists")
     return latest_rates(spark, folder)
 
 
@@ -401,7 +404,9 @@ def tech_association_rules(spark: SparkSession, folder: str) -> DataFrame:
 def tech_stack_clusters(spark: SparkSession, folder: str) -> DataFrame:
     from surveystar.plans import models as M
     from surveystar.plans import usage as U
-    return M.tech_stack_clusters(U.respondent_stack_arrays(fact(spark, folder), pairs(spark, folder)))
+    work_root(spark)
+    stacks = U.respondent_stack_arrays(fact(spark, folder), pairs(spark, folder)).checkpoint(eager=True)
+    return M.tech_stack_clusters(stacks)
 
 
 def salary_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,6 +414,8 @@ def salary_model(spark: SparkSession, folder: str) -> DataFrame:
     from surveystar.plans import models as M
     from surveystar.plans import usage as U
     facts = fact(spark, folder)
-    examples = M.salary_examples(facts, U.respondent_stack_arrays(facts, pairs(spark, folder)))
+    # Fitting makes several passes (encoders, vocabulary, trees): read the examples once.
+    work_root(spark)
+    examples = M.salary_examples(facts, U.respondent_stack_arrays(facts, pairs(spark, folder))).checkpoint(eager=True)
     model = M.train_salary_model(examples, new_output_dir(spark, "salary-model"))
     return M.score_salary(model, examples)
