@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.session import work_root
+from surveystar.session import BROADCAST_ROW_LIMIT, bounded_broadcast, work_root
 from surveystar.spec import DEVELOPER_SURVEY, SurveySpec
 
 _GRAM_SCHEMA = "id_a int, id_b int, together long"
@@ -72,7 +72,7 @@ def tech_pair_cooccurrence(pairs: DataFrame, bridge: str = "RespondentLanguage",
     off = counts.where(F.col("id_a") < F.col("id_b"))
     na = users.select(F.col("id").alias("id_a"), F.col("n").alias("n_a"))
     nb = users.select(F.col("id").alias("id_b"), F.col("n").alias("n_b"))
-    joined = off.join(F.broadcast(na), "id_a").join(F.broadcast(nb), "id_b")
+    joined = off.join(bounded_broadcast(na), "id_a").join(bounded_broadcast(nb), "id_b")
     jaccard = F.col("together") / (F.col("n_a") + F.col("n_b") - F.col("together"))
     return joined.select("id_a", "id_b", F.col("together").cast("bigint"), jaccard.alias("jaccard"))
 
@@ -153,9 +153,10 @@ def _matmul(a: DataFrame, b: DataFrame) -> DataFrame:
     return partial.groupBy("i", "j").agg(F.sum("v").alias("v"))
 
 
-def _matvec(m: DataFrame, x: DataFrame) -> DataFrame:
+def _matvec(m: DataFrame, x: DataFrame, broadcast_x: bool) -> DataFrame:
     """``(id, x)`` = m times x, with m as ``(i, j, v)`` entries and x as ``(id, x)``."""
-    return (m.join(F.broadcast(x.select(F.col("id").alias("j"), F.col("x").alias("__x"))), "j")
+    vec = x.select(F.col("id").alias("j"), F.col("x").alias("__x"))
+    return (m.join(F.broadcast(vec) if broadcast_x else vec, "j")
             .groupBy(F.col("i").alias("id")).agg(F.sum(F.col("v") * F.col("__x")).alias("__mx")))
 
 
@@ -177,9 +178,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         (F.lit(damping) * F.col("weight") / F.col("__wsum")).alias("v")))
     ids = _cut(nodes.select(F.col("id").cast("int").alias("id")))
     x = _cut(ids.select("id", F.lit(1.0).alias("x")))
+    # One node per label: the vector is broadcast to each product when its size allows.
+    small = ids.count() <= BROADCAST_ROW_LIMIT
     rounds = max(1, math.ceil(math.log2(math.log(tol) / math.log(damping)))) if 0 < damping < 1 else 1
     for r in range(rounds):
-        moved = _matvec(step, x)
+        moved = _matvec(step, x, small)
         x = _cut(x.join(moved, "id", "left").select("id", (F.col("x") + F.coalesce("__mx", F.lit(0.0))).alias("x")))
         if r + 1 < rounds:
             step = _cut(_matmul(step, step))

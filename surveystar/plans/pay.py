@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from surveystar.functions.pay import cents
 from surveystar.operators.quantiles import attach, grouped_median
+from surveystar.session import bounded_broadcast
 from surveystar.spec import DEVELOPER_SURVEY, SurveySpec
 
 USD = DEVELOPER_SURVEY.usd_column
@@ -132,7 +133,7 @@ def language_pay_premium(fact: DataFrame, pairs: DataFrame, seed: DataFrame,
     mean_users = F.col("__s") / F.col("users")
     mean_non = F.when(non_users > 0, (all_usd - F.col("__s")) / non_users)
     names = seed.where(F.col("dimension") == F.lit(dimension)).select("id", F.col("name").alias("label"))
-    out = users.join(F.broadcast(names), "id", "left").select(
+    out = users.join(bounded_broadcast(names), "id", "left").select(
         "id", "label", F.col("users").cast("bigint").alias("users"), non_users.alias("non_users"),
         mean_users.alias("mean_users"), mean_non.alias("mean_non_users"))
     premium = F.when(F.col("mean_non_users") != 0, F.col("mean_users") / F.col("mean_non_users") - 1)

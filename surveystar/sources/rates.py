@@ -54,7 +54,7 @@ def select_snapshot(snapshots: DataFrame, as_of: dt.datetime | str | None = None
     if as_of is not None:
         candidates = candidates.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
     latest = candidates.agg(F.max("fetched_at").alias("fetched_at"))
-    # A one-row frame: the join is a broadcast of a single timestamp.
+    # A global aggregate has exactly one row, so this broadcast is one timestamp.
     return snapshots.join(F.broadcast(latest), "fetched_at", "inner")
 
 
