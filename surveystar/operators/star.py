@@ -78,12 +78,18 @@ def _needed_for_outcome(responses: DataFrame, spec: SurveySpec) -> list[str]:
 
 @dataclass(frozen=True)
 class LoadTables:
+    """Names of the tables a load writes. With a database sink, an empty ``bridges`` name
+    writes each bridge as a table named after the bridge (``RespondentLanguage``, ...)."""
+
     fact: str = "Respondent"
     bridges: str = "bridges"
     unmatched: str = "unmatched_items"
     quarantine: str = "rejected_responses"
 
 
+DATABASE_TABLES = LoadTables(bridges="")
+
+
 def load_star_schema(responses: DataFrame, rates: DataFrame, labels: DataFrame, sink,
                      spec: SurveySpec = DEVELOPER_SURVEY, tables: LoadTables = LoadTables(),
                      mode: str = "append") -> dict[str, str]:
