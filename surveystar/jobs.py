@@ -266,6 +266,10 @@ def rates_scan(spark: SparkSession, folder: str) -> DataFrame:
     return latest_rates(spark, folder)
 
 
+def rate_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return R.rate_drift(snapshots(spark, folder))
+
+
 def rates_snapshot_validation(spark: SparkSession, folder: str) -> DataFrame:
     return R.rates_snapshot_validation(snapshots(spark, folder))
 

@@ -93,6 +93,24 @@ def read_rates_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 
+def rate_drift(snapshots: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
+    """How much each currency's usable rate moves across all snapshots.
+
+    Per code: snapshots where it was usable, first and last fetch, lowest, highest and latest
+    rate, and the spread ``highest / lowest - 1``. Pay converted with an older snapshot can
+    differ from the latest by up to that spread. Entries a load could not use are left out.
+    """
+    usable = _snapshot_problems(snapshots, base).where(F.col("reason").isNull())
+    return usable.groupBy("code").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.min("fetched_at").alias("first_fetched"),
+        F.max("fetched_at").alias("last_fetched"),
+        F.min("rate").alias("min_rate"),
+        F.max("rate").alias("max_rate"),
+        F.max_by("rate", "fetched_at").alias("latest_rate"),
+    ).withColumn("spread", F.col("max_rate") / F.col("min_rate") - 1)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over ``rate_snapshots``, used by tests.
 
@@ -114,3 +132,13 @@ SELECT fetched_at, code, reason, rows FROM (
     FROM rate_snapshots GROUP BY fetched_at, code
 ) WHERE reason IS NOT NULL
 """
+
+RATE_DRIFT_SQL = """
+SELECT code, count(*) AS snapshots, min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched,
+       min(rate) AS min_rate, max(rate) AS max_rate, arg_max(rate, fetched_at) AS latest_rate,
+       max(rate) / min(rate) - 1 AS spread
+FROM (
+    SELECT fetched_at, code, min(rate) AS rate FROM rate_snapshots GROUP BY fetched_at, code
+    HAVING count(*) = 1 AND min(base) = 'USD' AND min(rate) > 0 AND isfinite(min(rate))
+) GROUP BY code
+"""
