@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.session import BROADCAST_ROW_LIMIT, bounded_broadcast, work_root
+from surveystar.session import BROADCAST_ROW_LIMIT, work_root
 from surveystar.spec import DEVELOPER_SURVEY, SurveySpec
 
 _GRAM_SCHEMA = "id_a int, id_b int, together long"
@@ -72,7 +72,9 @@ def tech_pair_cooccurrence(pairs: DataFrame, bridge: str = "RespondentLanguage",
     off = counts.where(F.col("id_a") < F.col("id_b"))
     na = users.select(F.col("id").alias("id_a"), F.col("n").alias("n_a"))
     nb = users.select(F.col("id").alias("id_b"), F.col("n").alias("n_b"))
-    joined = off.join(bounded_broadcast(na), "id_a").join(bounded_broadcast(nb), "id_b")
+    # Per-label user counts come out of the same aggregation; adaptive execution broadcasts
+    # them at run time once their measured size is known to be small.
+    joined = off.join(na, "id_a").join(nb, "id_b")
     jaccard = F.col("together") / (F.col("n_a") + F.col("n_b") - F.col("together"))
     return joined.select("id_a", "id_b", F.col("together").cast("bigint"), jaccard.alias("jaccard"))
 

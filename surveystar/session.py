@@ -18,8 +18,10 @@ BROADCAST_ROW_LIMIT = 100_000
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``limit`` rows.
 
-    The check is one small counting job over a small table. When the table is larger
-    the frame is returned unhinted, so a join on it becomes a shuffle join.
+    The check is one small counting job, meant for tables read from storage (rate snapshots,
+    label seeds). When the table is larger the frame is returned unhinted, so a join on it
+    becomes a shuffle join. Small frames derived inside a job are left to adaptive execution,
+    which broadcasts a join side once its measured shuffle output is small.
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
