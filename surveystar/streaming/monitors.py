@@ -50,8 +50,9 @@ def first_arrivals(stream: DataFrame, key: str = "ResponseId", survey_window: st
 
     The set of seen keys is checkpointed streaming state. A key's state expires once the
     watermark (latest landing minus ``survey_window``) passes its first arrival plus
-    ``survey_window``, which bounds the state by the respondents of one survey window. Rows of a key within a micro-batch are reduced chunk by
-    chunk, so even a very frequent key is never held in memory at once.
+    ``survey_window``, which bounds the state by the respondents of one survey window. Rows
+    of a key within a micro-batch are reduced chunk by chunk, so even a very frequent key is
+    never held in memory at once.
     """
     def first_seen(keys: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
