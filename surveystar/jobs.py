@@ -67,6 +67,17 @@ def pairs(spark: SparkSession, folder: str) -> DataFrame:
     return B.bridges_all(clean(spark, folder), seed(spark, folder), SPEC)
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a reliable checkpoint for a job that reads it several times.
+
+    Used for bridge pairs, whose recomputation repeats the item explode and the dedup
+    shuffle; fact rows are not materialized, since re-reading them is a pruned, filtered scan.
+    The checkpoint lives on shared checkpoint storage, so a lost executor does not lose it.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _per_row(spark: SparkSession, folder: str, *cols) -> DataFrame:
     return responses(spark, folder).select(SPEC.key, "source_file", *cols)
 
@@ -292,7 +303,7 @@ def language_usage_pay(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_usage_pay(spark: SparkSession, folder: str) -> DataFrame:
     from surveystar.plans import usage as U
-    return U.label_usage_pay(fact(spark, folder), pairs(spark, folder), seed(spark, folder))
+    return U.label_usage_pay(fact(spark, folder), materialized(pairs(spark, folder)), seed(spark, folder))
 
 
 def top_languages_per_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,7 +329,7 @@ def respondent_stack_arrays(spark: SparkSession, folder: str) -> DataFrame:
 
 def bridge_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     from surveystar.plans import usage as U
-    return U.bridge_integrity_check(fact(spark, folder), pairs(spark, folder), seed(spark, folder))
+    return U.bridge_integrity_check(fact(spark, folder), materialized(pairs(spark, folder)), seed(spark, folder))
 
 
 def pay_by_country(spark: SparkSession, folder: str) -> DataFrame:
