@@ -216,3 +216,19 @@ GROUP BY a.id, b.id, na.n, nb.n
 
 
 TECH_PAIR_COOCCURRENCE_SQL = _pairs_sql()
+
+
+def _components_sql() -> str:
+    pair_sql = _pairs_sql()
+    body = pair_sql[pair_sql.index("SELECT a.id AS id_a"):]
+    ctes = pair_sql[:pair_sql.index("SELECT a.id AS id_a")].replace("WITH snap AS", "WITH RECURSIVE snap AS", 1)
+    return ctes + f""", pj AS ({body}),
+e AS (SELECT id_a AS s, id_b AS d FROM pj WHERE jaccard >= 0.1
+      UNION SELECT id_b, id_a FROM pj WHERE jaccard >= 0.1),
+nodes AS (SELECT DISTINCT id FROM lp),
+reach(start, node) AS (SELECT id, id FROM nodes UNION SELECT r.start, e.d FROM reach r JOIN e ON e.s = r.node)
+SELECT CAST(start AS INTEGER) AS id, CAST(min(node) AS INTEGER) AS component FROM reach GROUP BY start
+"""
+
+
+TECH_COOCCURRENCE_COMPONENTS_SQL = _components_sql()
