@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 import rows as R
@@ -36,14 +37,19 @@ def test_drop_columns_ignores_absent_and_keeps_order(spark):
     assert kept == [c for c in df.columns if c in kept]
 
 
-def test_pay_conversion_and_cap(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_pay_conversion_and_cap(spark, ansi):
     cases = [("USD x", "50000", 50000.0), ("EUR European Euro", "46000", 50000.0), ("GBP\tPound", "1000.99", 1250.0),
              ("INR x", "1e+05", 1201.92), ("USD x", "-7.9", -7.0), ("USD x", "1000000", 1000000.0),
              ("EUR x", "920000", 1000000.0), ("USD x", "1000001", None), ("USD x", "1e+150", None),
              ("USD x", "1,000", None), ("USD x", "None", None), ("usd x", "100", None), ("XXX x", "100", None),
              (" ", "100", None), ("JPY x", "20", 0.13), ("USD x", "1e999", None), ("NA", "100", None)]
     df = R.responses(spark, [R.eligible(Currency=c, CompTotal=a) for c, a, _ in cases])
-    fact = {r["ResponseId"]: r["CompTotal(USD)"] for r in ST.fact_rows(df, R.rates(spark, RATES)).collect()}
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        fact = {r["ResponseId"]: r["CompTotal(USD)"] for r in ST.fact_rows(df, R.rates(spark, RATES)).collect()}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
     expected = {i + 1: usd for i, (_, _, usd) in enumerate(cases) if usd is not None}
     assert fact == expected
 
