@@ -232,3 +232,28 @@ SELECT CAST(start AS INTEGER) AS id, CAST(min(node) AS INTEGER) AS component FRO
 
 
 TECH_COOCCURRENCE_COMPONENTS_SQL = _components_sql()
+
+
+def _pagerank_sql(damping: float = 0.85, steps: int = 300) -> str:
+    pair_sql = _pairs_sql()
+    body = pair_sql[pair_sql.index("SELECT a.id AS id_a"):]
+    ctes = pair_sql[:pair_sql.index("SELECT a.id AS id_a")].replace("WITH snap AS", "WITH RECURSIVE snap AS", 1)
+    return ctes + f""", pj AS ({body}),
+e AS (SELECT id_a AS s, id_b AS d, CAST(together AS DOUBLE) AS w FROM pj
+      UNION ALL SELECT id_b, id_a, CAST(together AS DOUBLE) FROM pj),
+nodes AS (SELECT DISTINCT id FROM lp),
+outw AS (SELECT s, sum(w) AS ws FROM e GROUP BY s),
+m AS (SELECT e.d AS i, e.s AS j, {damping} * e.w / outw.ws AS v FROM e JOIN outw ON outw.s = e.s),
+x(it, id, val) AS (
+    SELECT 0, id, CAST(1.0 AS DOUBLE) FROM nodes
+    UNION ALL
+    SELECT x.it + 1, x.id, 1.0 + coalesce((SELECT sum(m.v * x2.val) FROM m JOIN x x2 ON x2.id = m.j
+                                           WHERE m.i = x.id), 0)
+    FROM x WHERE x.it < {steps}
+)
+SELECT CAST(id AS INTEGER) AS id, val / sum(val) OVER () AS rank FROM x WHERE it = {steps}
+"""
+
+
+# PageRank by the same fixed point, iterated 300 times (the omitted tail is below 0.85^300).
+TECH_PAGERANK_SQL = _pagerank_sql()
