@@ -93,3 +93,23 @@ SELECT CAST(items AS INTEGER[]) AS items, CAST(freq AS BIGINT) AS freq, freq / (
 
 
 FREQUENT_TECH_ITEMSETS_SQL = _itemsets_sql()
+
+
+def _rules_sql() -> str:
+    sets_sql = FREQUENT_TECH_ITEMSETS_SQL
+    ctes = sets_sql[:sets_sql.rindex("SELECT CAST(items AS INTEGER[])")]
+    return ctes.rstrip() + """
+, split AS (SELECT items, freq, unnest(items) AS c FROM sets WHERE len(items) >= 2),
+rules AS (
+    SELECT list_filter(sp.items, lambda x: x <> sp.c) AS antecedent, sp.c AS consequent,
+           sp.freq / a.freq AS confidence, (sp.freq / a.freq) / (sc.freq / (SELECT n FROM n)) AS lift,
+           sp.freq / (SELECT n FROM n) AS support
+    FROM split sp JOIN sets a ON a.items = list_filter(sp.items, lambda x: x <> sp.c)
+    JOIN single sc ON sc.id = sp.c
+)
+SELECT CAST(antecedent AS INTEGER[]) AS antecedent, CAST(consequent AS INTEGER) AS consequent, confidence, lift, support
+FROM rules WHERE confidence >= 0.3
+"""
+
+
+TECH_ASSOCIATION_RULES_SQL = _rules_sql()
