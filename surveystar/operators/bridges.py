@@ -59,7 +59,7 @@ def bridge_items(df: DataFrame, spec: SurveySpec = DEVELOPER_SURVEY,
 
 def _label_lookup(labels: DataFrame) -> DataFrame:
     return bounded_broadcast(
-        labels.select(F.col("dimension").alias("__dim"), F.col("name").alias("__name"), F.col("id"))
+        labels.select(F.col("dimension").alias("__dim"), F.col("name").alias("__name"), F.col("id")), source=labels
     )
 
 

@@ -25,7 +25,7 @@ def rate_lookup(df: DataFrame, rates: DataFrame, currency: str = "Currency",
     A left join on the exact code against the broadcast snapshot: it never adds or drops
     rows, because ``rates`` holds each code at most once.
     """
-    lookup = bounded_broadcast(rates.select(F.col("code").alias(_CODE), F.col("rate").alias(_RATE)))
+    lookup = bounded_broadcast(rates.select(F.col("code").alias(_CODE), F.col("rate").alias(_RATE)), source=rates)
     with_code = df.withColumn(code_col, currency_code(F.col(currency)))
     joined = with_code.join(lookup, with_code[code_col] == lookup[_CODE], "left")
     return joined.drop(_CODE).withColumnRenamed(_RATE, rate_col)

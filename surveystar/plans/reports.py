@@ -68,7 +68,7 @@ def currency_coverage_report(responses: DataFrame, rates: DataFrame, spec: Surve
     code = F.when(cur.isNotNull() & (cur != F.lit(spec.missing_token)), currency_code(cur))
     converted = convert_to_usd(screened.withColumn("__group", code), rates, spec, out_col="__usd")
     lookup = rates.select(F.col("code").alias("__group"), F.lit(True).alias("__has_rate"))
-    flagged = converted.join(bounded_broadcast(lookup), "__group", "left")
+    flagged = converted.join(bounded_broadcast(lookup, source=rates), "__group", "left")
     has_rate = F.col("__has_rate").isNotNull()
     amount = F.col(spec.amount_column)
     bad = has_rate & (amount_parse(amount).isNull() | (amount == F.lit(spec.none_token)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +16,31 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+# Tables already counted, so one load that joins the same small table several times counts it
+# once. Held weakly: an entry goes when its frame does.
+_COUNTED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` holds at most ``limit`` rows (one small counting job per frame)."""
+    known = _COUNTED.get(df)
+    if known is None or known[0] != limit:
+        known = (limit, df.limit(limit + 1).count() <= limit)
+        _COUNTED[df] = known
+    return known[1]
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, source: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``limit`` rows.
 
-    The check is one small counting job, meant for tables read from storage (rate snapshots,
-    label seeds). When the table is larger the frame is returned unhinted, so a join on it
-    becomes a shuffle join. Small frames derived inside a job are left to adaptive execution,
-    which broadcasts a join side once its measured shuffle output is small.
+    ``source`` may name the table ``df`` was projected from (no more rows than it), so the
+    check of one stored table serves every projection of it. The check is meant for tables
+    read from storage (rate snapshots, label seeds); when the table is larger the frame is
+    returned unhinted and a join on it becomes a shuffle join. Small frames derived inside a
+    job are left to adaptive execution, which broadcasts a join side once its measured
+    shuffle output is small.
     """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    return F.broadcast(df) if is_small(source if source is not None else df, limit) else df
 
 
 def work_root(spark: SparkSession) -> str:
