@@ -54,7 +54,9 @@ def grouped_median(df: DataFrame, keys: Sequence[str], value: str, weight: str |
 
     fractions = [i / buckets for i in range(1, buckets)]
     splits = counted.groupBy(*keys).agg(
-        F.percentile_approx("__v", fractions, 1_000).alias("__splits"),
+        # Split points only balance the buckets, so a coarse sketch (rank error about 1/4 of a
+        # bucket) is enough; ranks below are exact whatever the split points are.
+        F.percentile_approx("__v", fractions, 4 * buckets).alias("__splits"),
         F.sum("__w").alias("__n"),
     )
     bucketed = _join_on_keys(counted, splits, keys).withColumn(
