@@ -70,6 +70,41 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return _join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+# Where each stored frame lies, so that ``discard`` removes exactly what ``stored`` wrote.
+_STORED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` as a Parquet table under the work root and return the table.
+
+    This cuts the lineage: the rows are computed once, every executor can read them, and a
+    lost executor costs no recomputation of earlier steps. The files go when the session's
+    JVM ends, or earlier through ``discard``.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    where, fs = _hadoop_path(spark, path)
+    df.write.parquet(path)
+    fs.deleteOnExit(where)
+    table = spark.read.schema(df.schema).parquet(path)
+    _STORED[table] = path
+    return table
+
+
+def discard(df: DataFrame) -> None:
+    """Remove the files of a table that ``stored`` wrote; nothing may read it afterwards."""
+    path = _STORED.pop(df, None)
+    if path is not None:
+        where, fs = _hadoop_path(df.sparkSession, path)
+        fs.delete(where, True)
+
+
 def _join(root: str, leaf: str) -> str:
     if "://" in root or root.startswith("file:"):
         return root.rstrip("/") + "/" + leaf
