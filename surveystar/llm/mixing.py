@@ -53,7 +53,7 @@ def share_out(sizes: dict[str | None, int], weights: Sequence[float], share: flo
 
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", *,
         quality: Column | None = None, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2,
-        seed: int = 7, bucket_rows: int = 20_000) -> DataFrame:
+        seed: int = 7, bucket_rows: int = 2_000) -> DataFrame:
     """``docs`` with the columns ``size``, ``source_size``, ``target``, ``copies`` and ``taken``
     (underscores added to names that are taken).
 
