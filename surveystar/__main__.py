@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surveystar.operators.dimensions import dimension_seed, seed_dimensions
 from surveystar.operators.star import DATABASE_TABLES, LoadTables, load_star_schema
-from surveystar.sources.csv import read_survey_csv
+from surveystar.sources.csv import read_published_csv
 from surveystar.sources.rates import rates_scan, read_rates_json
 from surveystar.sources.sinks import JdbcSink, ParquetSink
 from surveystar.streaming.incremental import incremental_load
@@ -47,17 +47,23 @@ def main(argv: list[str] | None = None) -> None:
         if name != "seed":
             cmd.add_argument("--exports", required=True)
             cmd.add_argument("--rates", required=True)
+        if name == "load":
+            cmd.add_argument("--load-id", help="partition of this load, replaced when it is run again (Parquet targets)")
         if name == "incremental":
             cmd.add_argument("--checkpoint", required=True)
     args = parser.parse_args(argv)
+    if args.command == "incremental" and (args.jdbc_url or not args.target):
+        parser.error("incremental loads write to Parquet: give --target, not --jdbc-url")
+    if args.command == "load" and args.jdbc_url and args.load_id:
+        parser.error("--load-id works with --target only")
     spark = SparkSession.builder.appName(f"surveystar-{args.command}").getOrCreate()
     labels = spark.read.parquet(args.labels)
     if args.command == "seed":
         seed_dimensions(labels, _sink(args)[0])
     elif args.command == "load":
         sink, tables = _sink(args)
-        load_star_schema(read_survey_csv(spark, args.exports), _rates(spark, args.rates), dimension_seed(labels),
-                         sink, tables=tables)
+        load_star_schema(read_published_csv(spark, args.exports), _rates(spark, args.rates), dimension_seed(labels),
+                         sink, tables=tables, load_id=args.load_id)
     else:
         incremental_load(spark, args.exports, args.target, args.checkpoint, _rates(spark, args.rates),
                          dimension_seed(labels))

@@ -18,7 +18,7 @@ from surveystar.operators import clean as C
 from surveystar.operators import dimensions as D
 from surveystar.operators import screen as S
 from surveystar.operators import star as ST
-from surveystar.session import new_output_dir, read_table, spread_small_scan, work_root
+from surveystar.session import new_output_dir, read_table, work_root
 from surveystar.sources import landing as LA
 from surveystar.sources import rates as R
 from surveystar.sources.sinks import ParquetSink
@@ -30,7 +30,7 @@ DEFAULT_COLUMN = "LanguageHaveWorkedWith"
 # ---------------------------------------------------------------- inputs
 
 def responses(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_small_scan(read_table(spark, folder, "responses"))
+    return read_table(spark, folder, "responses")
 
 
 def snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,8 +240,9 @@ def build_bridge(spark: SparkSession, folder: str, column: str = DEFAULT_COLUMN)
 def bridges_all(spark: SparkSession, folder: str) -> DataFrame:
     """Write all bridges, partitioned by bridge name, in one pass, and read them back."""
     sink = ParquetSink(new_output_dir(spark, "bridges"))
-    sink.write(pairs(spark, folder), "bridges", "errorifexists", partition_by=("bridge",))
-    return sink.read(spark, "bridges").select("bridge", SPEC.key, "id")
+    found = pairs(spark, folder).select("bridge", SPEC.key, "id")
+    sink.write(found, "bridges", "errorifexists", partition_by=("bridge",))
+    return sink.read(spark, "bridges", found.schema)
 
 
 def unmatched_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,7 +250,7 @@ def unmatched_items(spark: SparkSession, folder: str) -> DataFrame:
     sink = ParquetSink(new_output_dir(spark, "unmatched"))
     report = B.unmatched_items(clean(spark, folder), seed(spark, folder), SPEC)
     sink.write(report, "unmatched_items", "errorifexists", partition_by=("bridge",))
-    return sink.read(spark, "unmatched_items").select("bridge", "item", "occurrences", "respondents")
+    return sink.read(spark, "unmatched_items", report.schema).select("bridge", "item", "occurrences", "respondents")
 
 
 def star_schema_load(spark: SparkSession, folder: str) -> DataFrame:

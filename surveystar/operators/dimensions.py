@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from surveystar.session import new_output_dir
+
 
 def dimension_keys(labels: DataFrame) -> DataFrame:
     """Each label with its id: the number of labels of its dimension listed at or before it."""
@@ -55,10 +57,13 @@ def seed_dimensions(labels: DataFrame, sink, mode: str = "errorifexists") -> Dat
     Fails before writing anything if a name is NULL or repeated within its dimension. The
     default mode refuses to overwrite, so the bootstrap runs once, before any load.
     """
-    violations = dimension_constraints(labels).limit(20).collect()
-    if violations:
-        shown = ", ".join(f"{r['dimension']}:{r['kind']}:{r['value']!r}" for r in violations)
-        raise DimensionConstraintError(f"dimension seed violates its constraints: {shown}")
+    violations = dimension_constraints(labels)
+    count = violations.count()
+    if count:
+        path = new_output_dir(labels.sparkSession, "dimension-violations")
+        violations.write.parquet(path)
+        shown = ", ".join(f"{r['dimension']}:{r['kind']}:{r['value']!r}" for r in violations.take(20))
+        raise DimensionConstraintError(f"{count} violations of the dimension constraints, all listed in {path}, such as {shown}")
     seed = dimension_seed(labels)
     names = [r[0] for r in seed.select("dimension").distinct().orderBy("dimension").collect()]
     for name in names:

@@ -92,13 +92,18 @@ DATABASE_TABLES = LoadTables(bridges="")
 
 def load_star_schema(responses: DataFrame, rates: DataFrame, labels: DataFrame, sink,
                      spec: SurveySpec = DEVELOPER_SURVEY, tables: LoadTables = LoadTables(),
-                     mode: str = "append") -> dict[str, str]:
+                     mode: str = "append", load_id: str | None = None) -> dict[str, str]:
     """Load one batch: bridges (partitioned by bridge), unmatched report, quarantine, fact.
 
     ``labels`` is the dimension seed ``(dimension, id, name)``. The cleaned frame is persisted
     once so the source is scanned once for all outputs; it is released at the end even when a
     write fails. The fact is written last, so its ``_SUCCESS`` marker commits the batch.
+
+    With a ``load_id``, every table of a Parquet sink gets a partition of that name, which is
+    replaced if it exists. A load that failed midway can then be run again under its id.
     """
+    if load_id is not None:
+        sink, mode = sink.for_load(load_id), "overwrite"
     clean = fact_rows(responses, rates, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sink.write(bridges_all(clean, labels, spec), tables.bridges, mode, partition_by=("bridge",))

@@ -95,7 +95,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)``: the smallest node id reachable from each node (itself if isolated).
 
     Each pass lowers a node's label to the smallest label among its neighbours; the loop
@@ -103,7 +103,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     """
     links = _cut(_both_directions(edges))
     labels = _cut(nodes.select("id", F.col("id").alias("component")))
-    for _ in range(max_iterations):
+    while True:
         offers = (links.join(labels, links["src"] == labels["id"])
                   .groupBy("dst").agg(F.min("component").alias("offer")))
         updated = (labels.join(offers, labels["id"] == offers["dst"], "left")

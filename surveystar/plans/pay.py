@@ -112,6 +112,7 @@ def respondent_pay(fact: DataFrame, spec: SurveySpec = DEVELOPER_SURVEY) -> Data
     return fact.groupBy(spec.key).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(_usd(spec)).alias("usd_sum"),
+        F.sum(_usd(spec).try_cast("decimal(38,2)")).alias("usd_exact"),
         F.sum(cents(_usd(spec))).cast("bigint").alias("cents_sum"),
     )
 
@@ -121,17 +122,18 @@ def language_pay_premium(fact: DataFrame, pairs: DataFrame, seed: DataFrame,
                          spec: SurveySpec = DEVELOPER_SURVEY) -> DataFrame:
     """Mean pay of fact rows whose respondent uses a label versus rows that do not."""
     per_resp = respondent_pay(fact, spec)
-    totals = per_resp.agg(F.sum("rows").alias("n"), F.sum("usd_sum").alias("s"))
+    totals = per_resp.agg(F.sum("rows").alias("n"), F.sum("usd_exact").alias("s"))
     users = (
         pairs.where(F.col("bridge") == F.lit(bridge))
         .join(per_resp, spec.key)
-        .groupBy("id").agg(F.sum("rows").alias("users"), F.sum("usd_sum").alias("__s"))
+        .groupBy("id").agg(F.sum("rows").alias("users"), F.sum("usd_exact").alias("__s"))
     )
     all_rows = totals.select("n").scalar()
     all_usd = totals.select("s").scalar()
     non_users = (all_rows - F.col("users")).cast("bigint")
-    mean_users = F.col("__s") / F.col("users")
-    mean_non = F.when(non_users > 0, (all_usd - F.col("__s")) / non_users)
+    mean_users = F.col("__s").cast("double") / F.col("users")
+    # Decimals, because the difference of two double sums loses the small pays beside a huge one.
+    mean_non = F.when(non_users > 0, (all_usd - F.col("__s")).cast("double") / non_users)
     names = seed.where(F.col("dimension") == F.lit(dimension)).select("id", F.col("name").alias("label"))
     out = users.join(bounded_broadcast(names), "id", "left").select(
         "id", "label", F.col("users").cast("bigint").alias("users"), non_users.alias("non_users"),

@@ -74,7 +74,8 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 _STORED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and the file system it lies on, as Hadoop objects."""
     jvm = spark.sparkContext._jvm
     where = jvm.org.apache.hadoop.fs.Path(path)
     return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -89,7 +90,7 @@ def stored(df: DataFrame, name: str = "step") -> DataFrame:
     """
     spark = df.sparkSession
     path = new_output_dir(spark, name)
-    where, fs = _hadoop_path(spark, path)
+    where, fs = hadoop_path(spark, path)
     df.write.parquet(path)
     fs.deleteOnExit(where)
     table = spark.read.schema(df.schema).parquet(path)
@@ -101,7 +102,7 @@ def discard(df: DataFrame) -> None:
     """Remove the files of a table that ``stored`` wrote; nothing may read it afterwards."""
     path = _STORED.pop(df, None)
     if path is not None:
-        where, fs = _hadoop_path(df.sparkSession, path)
+        where, fs = hadoop_path(df.sparkSession, path)
         fs.delete(where, True)
 
 
@@ -115,14 +116,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the Parquet tables stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(_join(folder, f"{name}.parquet"))
 
-
-def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session's cores over all of them.
-
-    A small Parquet file with one row group is read by one task, and every narrow step after
-    it (screening, conversion, exploding lists) would run in that task. Large inputs already
-    scan in many partitions and are returned unchanged, so no shuffle is added at scale. The
-    spread is round-robin, so a frequent key cannot crowd one partition.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

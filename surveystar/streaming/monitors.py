@@ -9,12 +9,8 @@ that has landed, with a checkpoint so a restart continues from where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from surveystar.operators.bridges import bridge_items, lookup_items
 from surveystar.operators.clean import clean_responses
@@ -40,47 +36,15 @@ def screen_counts(stream: DataFrame, rates: DataFrame, spec: SurveySpec = DEVELO
     )
 
 
-_FIRST_SCHEMA = "ResponseId long, source_file string, landed_at timestamp"
-_STATE_SCHEMA = "seen boolean"
-
-
-def first_arrivals(stream: DataFrame, key: str = "ResponseId", survey_window: str = "60 days") -> DataFrame:
-    """Each respondent once, from the first export that carried it (earliest ``landed_at``,
-    then ``source_file``); repeats in the same or later exports emit nothing.
+def first_arrivals(stream: DataFrame, key: str = "ResponseId") -> DataFrame:
+    """Each respondent's first export so far (earliest ``landed_at``, then ``source_file``).
 
-    The set of seen keys is checkpointed streaming state. A key's state expires once the
-    watermark (latest landing minus ``survey_window``) passes its first arrival plus
-    ``survey_window``, which bounds the state by the respondents of one survey window. Rows
-    of a key within a micro-batch are reduced chunk by chunk, so even a very frequent key is
-    never held in memory at once.
+    The state is one small row per respondent, kept by Spark's own aggregation; it needs no
+    watermark, so a late export is never dropped. Run it with ``new_keys``, which writes each
+    respondent once, when first seen.
     """
-    def first_seen(keys: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        best = None
-        for chunk in chunks:
-            top = chunk.sort_values(["landed_at", "source_file"], kind="mergesort").head(1)
-            if best is None or (top["landed_at"].iloc[0], top["source_file"].iloc[0]) < (
-                    best["landed_at"].iloc[0], best["source_file"].iloc[0]):
-                best = top
-        if state.exists or best is None:
-            return
-        state.update((True,))
-        first_ms = pd.Timestamp(best["landed_at"].iloc[0]).value // 1_000_000
-        state.setTimeoutTimestamp(max(int(first_ms), state.getCurrentWatermarkMs()) + _window_ms)
-        yield best[[key, "source_file", "landed_at"]]
-
-    _window_ms = _interval_ms(survey_window)
-    rows = stream.select(key, "source_file", "landed_at").withWatermark("landed_at", survey_window)
-    return rows.groupBy(key).applyInPandasWithState(
-        first_seen, _FIRST_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def _interval_ms(interval: str) -> int:
-    amount, unit = interval.split()
-    factor = {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}[unit.rstrip("s")]
-    return int(float(amount) * factor)
+    first = F.min(F.struct("landed_at", "source_file"))
+    return stream.groupBy(key).agg(first.alias("first")).select(key, "first.source_file", "first.landed_at")
 
 
 def label_counts(stream: DataFrame, rates: DataFrame, labels: DataFrame, column: str = "LanguageHaveWorkedWith",
@@ -96,6 +60,20 @@ def label_counts(stream: DataFrame, rates: DataFrame, labels: DataFrame, column:
     return pairs.groupBy("id").agg(F.count(F.lit(1)).alias("respondents"))
 
 
+def new_keys(result: DataFrame, output: str, checkpoint: str, key: str = "ResponseId") -> None:
+    """Process everything available now and write each key of ``result`` once, with the row it
+    had when first seen, to ``output/batch_id=N``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        root, spark = output.rstrip("/"), batch.sparkSession
+        earlier = [f"{root}/batch_id={n}" for n in range(batch_id)]
+        fresh = batch.join(spark.read.schema(batch.schema).parquet(*earlier).select(key), key, "left_anti") if earlier else batch
+        fresh.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+    query = (result.writeStream.outputMode("update").foreachBatch(write)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def run_available(result: DataFrame, output: str, checkpoint: str, mode: str = "complete") -> None:
     """Process everything available now, then stop; the checkpoint lets a rerun continue.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from surveystar.streaming.monitors import first_arrivals, run_available
+from surveystar.streaming.monitors import first_arrivals, new_keys
 
 
 def test_first_arrival_wins_across_and_within_batches(spark, tmp_path):
@@ -30,6 +30,6 @@ def test_first_arrival_wins_across_and_within_batches(spark, tmp_path):
               .option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
               .option("maxFilesPerTrigger", 2).parquet(str(landing)))
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
-    run_available(first_arrivals(stream), out, checkpoint, "append")
+    new_keys(first_arrivals(stream), out, checkpoint)
     got = sorted((r["ResponseId"], r["source_file"]) for r in spark.read.parquet(out).collect())
     assert got == [(1, "a.csv"), (2, "b.csv"), (3, "a.csv"), (4, "c.csv")]
