@@ -242,7 +242,7 @@ def bridges_all(spark: SparkSession, folder: str) -> DataFrame:
     sink = ParquetSink(new_output_dir(spark, "bridges"))
     found = pairs(spark, folder).select("bridge", SPEC.key, "id")
     sink.write(found, "bridges", "errorifexists", partition_by=("bridge",))
-    return sink.read(spark, "bridges", found.schema)
+    return sink.read(spark, "bridges", found.schema).select(found.columns)
 
 
 def unmatched_items(spark: SparkSession, folder: str) -> DataFrame:
