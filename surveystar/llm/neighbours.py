@@ -138,7 +138,7 @@ def build_graph(nodes: DataFrame, *, most: int = 30, projections: int = 4, settl
             return graph.drop("new")
 
 
-def walk(starts: DataFrame, nodes: DataFrame, graph: DataFrame, *, pool: int = 150) -> DataFrame:
+def walk(starts: DataFrame, nodes: DataFrame, graph: DataFrame, *, pool: int = 110) -> DataFrame:
     """``query``, ``other``, ``near``: the ``pool`` nearest nodes that each query meets.
 
     ``starts`` has ``query``, its ``target`` vector and the ``other`` node to begin at. Each
@@ -165,7 +165,7 @@ def walk(starts: DataFrame, nodes: DataFrame, graph: DataFrame, *, pool: int = 1
 
 
 def nearest(vectors: DataFrame, is_query: Column, *, k: int = 5, vec_id: str = "vec_id", embedding: str = "embedding",
-            most: int = 30, pool: int = 150) -> DataFrame:
+            most: int = 30, pool: int = 110) -> DataFrame:
     """The ``k`` nearest other vectors found for each row that ``is_query`` selects by its
     ``vec_id``: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` (the cosine).
 
