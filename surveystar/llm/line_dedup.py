@@ -21,6 +21,8 @@ from surveystar.llm.common import document_shape, free_name, shapes_seen
 from surveystar.session import stored
 
 VARIABLE = "<*>"
+# Documents tokenised at a time: tokens take many times the memory of their text.
+_AT_ONCE = 200
 _HAS_DIGIT = re.compile(r"\d")
 
 
@@ -45,6 +47,12 @@ def _documents_lines(text: str, depth: int) -> dict[tuple[str, ...], int]:
     return {tokens: leaf_of(tokens, depth) for tokens in lines}
 
 
+def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+    for batch in batches:
+        for start in range(0, len(batch), _AT_ONCE):
+            yield batch["text"].iloc[start:start + _AT_ONCE]
+
+
 def _recurs(n: str, shapes: str, least: int, min_shapes: int) -> Column:
     return (F.col(n) >= least) & (F.col(shapes) >= min_shapes)
 
@@ -64,8 +72,8 @@ def recurring_templates(docs: DataFrame, text: str = "text", *, depth: int = 3,
     least = max(min_documents, int(min_share * texts.count()))
 
     def leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame([(leaf, document_shape(t)) for t in batch["text"]
+        for texts in _portions(batches):
+            yield pd.DataFrame([(leaf, document_shape(t)) for t in texts
                                 for leaf in set(_documents_lines(t, depth).values())], columns=["leaf", "shape"])
 
     crowded = (texts.mapInPandas(leaves, "leaf long, shape long").groupBy("leaf")
@@ -74,8 +82,8 @@ def recurring_templates(docs: DataFrame, text: str = "text", *, depth: int = 3,
     known = docs.sparkSession.sparkContext.broadcast({r.leaf for r in crowded.collect()})
 
     def lines_of_leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame([(leaf, document_shape(t), list(tokens)) for t in batch["text"]
+        for texts in _portions(batches):
+            yield pd.DataFrame([(leaf, document_shape(t), list(tokens)) for t in texts
                                 for tokens, leaf in _documents_lines(t, depth).items() if leaf in known.value],
                                columns=["leaf", "shape", "tokens"])
 

@@ -104,11 +104,11 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     plan_of = stored(sources.join(cuts, F.col("of").eqNullSafe(F.col("in_source")), "left")
                      .select("of", "total", "target", "whole", "rest", "in_part", "cut"), "plan")
 
-    part_of = F.floor((1 - F.exp(-F.col(key))) * buckets)
-    before_cut = F.when(F.col("__cut").isNotNull(), F.struct(F.col(key).alias("key"), F.col(tie).alias("tie")) < F.col("__cut")).otherwise(part_of <= F.col("__part"))
-    drawn = F.coalesce((F.col("__rest") > 0) & before_cut, F.lit(False))
-    p = plan_of.select(*[F.col(c).alias(f"__{n}") for c, n in (("of", "of"), ("total", "total"), ("target", "target"), ("whole", "whole"), ("rest", "rest"), ("in_part", "part"), ("cut", "cut"))])
-    out = sized.join(F.broadcast(p), F.col(of).eqNullSafe(F.col("__of")))
-    copies = F.col("__whole") + drawn.cast("int")
-    return out.select(*[F.col(f"`{c}`") for c in docs.columns], F.col(size), F.col("__total").alias(at), F.col("__target").alias(names["target"]),
+    own = {c: free_name(docs, f"mix_{c}") for c in plan_of.columns}
+    before_cut = (F.when(F.col(own["cut"]).isNotNull(), F.struct(F.col(key).alias("key"), F.col(tie).alias("tie")) < F.col(own["cut"]))
+                  .otherwise(F.floor((1 - F.exp(-F.col(key))) * buckets) <= F.col(own["in_part"])))
+    drawn = F.coalesce((F.col(own["rest"]) > 0) & before_cut, F.lit(False))
+    out = sized.join(F.broadcast(plan_of.withColumnsRenamed(own)), F.col(of).eqNullSafe(F.col(own["of"])))
+    copies = F.col(own["whole"]) + drawn.cast("int")
+    return out.select(*[F.col(f"`{c}`") for c in docs.columns], F.col(size), F.col(own["total"]).alias(at), F.col(own["target"]).alias(names["target"]),
                       copies.alias(names["copies"]), (copies * F.col(size)).alias(names["taken"]))

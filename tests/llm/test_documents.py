@@ -154,7 +154,7 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
 
 
 def test_mix_keeps_odd_rows_and_clashing_columns(spark):
-    docs = odd_documents(spark).withColumn("size", F.lit("x"))
+    docs = odd_documents(spark).withColumns({"size": F.lit("x"), "mix_cut": F.lit("x")})
     got = mixing.mix(docs)
     assert got.columns == [*docs.columns, "size_", "source_size", "target", "copies", "taken"] and got.count() == 8
     assert all(r.taken == r.copies * r["size_"] for r in got.collect())
