@@ -67,7 +67,7 @@ def cooccurrence_counts(pairs: DataFrame, bridge: str = "RespondentLanguage",
 def tech_pair_cooccurrence(pairs: DataFrame, bridge: str = "RespondentLanguage",
                            spec: SurveySpec = DEVELOPER_SURVEY) -> DataFrame:
     """For labels a < b used together at least once: respondents using both, and Jaccard."""
-    counts = cooccurrence_counts(pairs, bridge, spec)
+    counts = _cut(cooccurrence_counts(pairs, bridge, spec))
     users = counts.where(F.col("id_a") == F.col("id_b")).select(F.col("id_a").alias("id"), F.col("together").alias("n"))
     off = counts.where(F.col("id_a") < F.col("id_b"))
     na = users.select(F.col("id").alias("id_a"), F.col("n").alias("n_a"))

@@ -13,6 +13,7 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveystar.session import stored
 from surveystar.spec import DEVELOPER_SURVEY, SurveySpec
 
 
@@ -44,7 +45,7 @@ def fit_itemsets(baskets: DataFrame, n: int, min_support: float = 0.05, min_conf
 def frequent_tech_itemsets(fact: DataFrame, pairs: DataFrame, min_support: float = 0.05,
                            bridge: str = "RespondentLanguage", spec: SurveySpec = DEVELOPER_SURVEY) -> DataFrame:
     """Label sets contained in at least ``min_support`` of all transactions."""
-    baskets = transactions(fact, pairs, bridge, spec)
+    baskets = stored(transactions(fact, pairs, bridge, spec), "baskets")
     n = baskets.count()
     model = fit_itemsets(baskets, n, min_support)
     return model.freqItemsets.select(
@@ -56,7 +57,7 @@ def tech_association_rules(fact: DataFrame, pairs: DataFrame, min_support: float
                            min_confidence: float = 0.3, bridge: str = "RespondentLanguage",
                            spec: SurveySpec = DEVELOPER_SURVEY) -> DataFrame:
     """Rules A -> c from frequent sets S = A + {c}: confidence, lift and support of S."""
-    baskets = transactions(fact, pairs, bridge, spec)
+    baskets = stored(transactions(fact, pairs, bridge, spec), "baskets")
     model = fit_itemsets(baskets, baskets.count(), min_support, min_confidence)
     return model.associationRules.select(
         F.array_sort(F.col("antecedent")).cast("array<int>").alias("antecedent"),
