@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.llm.common import document_shape, free_name, shapes_seen
+from surveystar.llm.common import document_shape, free_name, shapes_seen, with_row_ids
 from surveystar.session import stored
 
 VARIABLE = "<*>"
@@ -37,103 +37,91 @@ def leaf_of(tokens: list[str], depth: int) -> int:
     return xxhash.xxh3_64_intdigest(f"{len(tokens)} {' '.join(tokens[:depth])}") - (1 << 63)
 
 
-def follows(tokens: list[str], template: tuple[str | None, ...]) -> bool:
-    """Whether a line of the template's leaf has all its fixed tokens."""
-    return all(fixed is None or fixed == token for token, fixed in zip(tokens, template))
+def key_of(tokens: list[str]) -> int:
+    """A hash of all tokens of a line."""
+    return xxhash.xxh3_64_intdigest(" ".join(tokens)) - (1 << 63)
 
 
-def _documents_lines(text: str, depth: int) -> dict[tuple[str, ...], int]:
-    lines = {tuple(tokens) for line in text.split("\n") if (tokens := tokens_of(line))}
-    return {tokens: leaf_of(tokens, depth) for tokens in lines}
-
-
-def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for start in range(0, len(batch), _AT_ONCE):
-            yield batch["text"].iloc[start:start + _AT_ONCE]
-
+            yield batch.iloc[start:start + _AT_ONCE]
 
-def _recurs(n: str, shapes: str, least: int, min_shapes: int) -> Column:
-    return (F.col(n) >= least) & (F.col(shapes) >= min_shapes)
 
+def recurring_lines(texts: DataFrame, *, depth: int = 3, min_documents: int = 10, min_shapes: int = 8,
+                    min_fixed: float = 0.5) -> DataFrame:
+    """``row`` and ``at`` (from 0) of the lines that follow recurring templates.
 
-def recurring_templates(docs: DataFrame, text: str = "text", *, depth: int = 3, min_documents: int = 10,
-                        min_share: float = 0.001, min_shapes: int = 8, min_fixed: float = 0.5) -> DataFrame:
-    """The templates that recur across documents: ``leaf`` and ``template``, a token array
-    with null for wildcards.
-
-    A template recurs if its lines stand in at least ``min_documents`` documents, in at least
-    the share ``min_share`` of all, and in documents of at least ``min_shapes`` different
-    shapes, so that copies of one document do not count as many. At least the share
-    ``min_fixed`` of its positions must be fixed. With L lines in a document on average there
-    are at most 2 L / ``min_share`` such templates, however large the corpus.
+    ``texts`` has a unique ``row`` and its ``text``. A template recurs if its lines stand in at
+    least ``min_documents`` documents, however large the corpus, and in documents of at least
+    ``min_shapes`` different shapes, so that copies of one document do not count as many. At
+    least the share ``min_fixed`` of its positions must be fixed.
     """
-    texts = docs.select(F.col(text).alias("text")).where(F.col("text").isNotNull())
-    least = max(min_documents, int(min_share * texts.count()))
-
-    def leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for texts in _portions(batches):
-            yield pd.DataFrame([(leaf, document_shape(t)) for t in texts
-                                for leaf in set(_documents_lines(t, depth).values())], columns=["leaf", "shape"])
-
-    crowded = (texts.mapInPandas(leaves, "leaf long, shape long").groupBy("leaf")
-               .agg(F.count(F.lit(1)).alias("n"), shapes_seen("shape").alias("shapes"))
-               .where(_recurs("n", "shapes", least, min_shapes)).select("leaf"))
-    known = docs.sparkSession.sparkContext.broadcast({r.leaf for r in crowded.collect()})
-
-    def lines_of_leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for texts in _portions(batches):
-            yield pd.DataFrame([(leaf, document_shape(t), list(tokens)) for t in texts
-                                for tokens, leaf in _documents_lines(t, depth).items() if leaf in known.value],
-                               columns=["leaf", "shape", "tokens"])
-
-    lines = stored(texts.mapInPandas(lines_of_leaves, "leaf long, shape long, tokens array<string>")
-                   .groupBy("leaf", "tokens", "shape").agg(F.count(F.lit(1)).alias("n")), "lines")
-    same = (lines.groupBy("leaf", "tokens").agg(F.sum("n").alias("n"), shapes_seen("shape").alias("shapes"))
-            .where(_recurs("n", "shapes", least, min_shapes)).select("leaf", F.col("tokens").alias("template")))
-
-    votes = lines.select("leaf", "n", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").agg(F.sum("n").alias("n"))
+    texts = texts.where(F.col("text").isNotNull())
+
+    def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in _portions(batches):
+            yield pd.DataFrame([(row, at, leaf_of(tokens, depth), key_of(tokens), shape)
+                                for row, text, shape in zip(part["row"], part["text"], part["text"].map(document_shape))
+                                for at, line in enumerate(text.split("\n")) if (tokens := tokens_of(line))],
+                               columns=["row", "at", "leaf", "key", "shape"])
+
+    def worded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in _portions(batches):
+            yield pd.DataFrame([(leaf_of(tokens, depth), key_of(tokens), " ".join(tokens)) for text in part["text"]
+                                for line in set(text.split("\n")) if (tokens := tokens_of(line))],
+                               columns=["in_leaf", "in_key", "line"])
+
+    def recurs() -> Column:
+        return (F.col("n") >= min_documents) & (F.col("shapes") >= min_shapes)
+
+    lines = stored(texts.mapInPandas(parsed, "row long, at int, leaf long, key long, shape long"), "lines")
+    seen = lines.select("leaf", "key", "row", "shape").distinct()
+    documents = F.count_distinct("row").alias("n"), shapes_seen("shape").alias("shapes")
+    keys = stored(seen.groupBy("leaf", "key").agg(*documents), "keys")
+
+    # Only leaves that hold different lines can have a template with wildcards.
+    mixed = (seen.groupBy("leaf").agg(*documents, (F.min("key") < F.max("key")).alias("mixed"))
+             .where(recurs() & F.col("mixed")).select("leaf"))
+    words = stored(texts.mapInPandas(worded, "in_leaf long, in_key long, line string")
+                   .join(mixed, F.col("in_leaf") == F.col("leaf"), "left_semi").distinct()
+                   .join(keys, F.col("in_key") == F.col("key")).select("leaf", "key", "n", F.split("line", " ").alias("tokens")), "words")
+    votes = words.select("leaf", "n", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").agg(F.sum("n").alias("n"))
     fixed = (votes.groupBy("leaf", "at").agg(F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("all"))
              .select("leaf", "at", F.when(F.col("top.n") * 2 > F.col("all"), F.col("top.token")).alias("token")))
     general = (fixed.groupBy(F.col("leaf").alias("of"))
                .agg(F.sort_array(F.collect_list(F.struct("at", "token"))).alias("row"), F.count("token").alias("fixed"))
                .where(F.col("fixed") >= F.size("row") * min_fixed).select("of", F.col("row.token").alias("template")))
     fits = F.forall(F.arrays_zip("tokens", "template"), lambda x: x["template"].isNull() | (x["template"] == x["tokens"]))
-    shared = (lines.join(general, (F.col("leaf") == F.col("of")) & fits).groupBy("leaf", "template")
-              .agg(F.sum("n").alias("n"), shapes_seen("shape").alias("shapes"))
-              .where(_recurs("n", "shapes", least, min_shapes)).select("leaf", "template"))
-    return same.union(shared).distinct()
+    fitting = stored(words.join(general, (F.col("leaf") == F.col("of")) & fits).select("leaf", "key"), "fitting")
+    shared = seen.join(fitting, ["leaf", "key"], "left_semi").groupBy("leaf").agg(*documents).where(recurs()).select("leaf")
+
+    recurring = keys.where(recurs()).select("key").union(fitting.join(shared, "leaf", "left_semi").select("key"))
+    return lines.join(recurring, "key", "left_semi").select("row", "at")
 
 
-def drop_recurring_lines(docs: DataFrame, text: str = "text", *, depth: int = 3, **limits) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
     """``docs`` with the lines of recurring templates removed from ``text``, and the number of
     lines removed in a last column ``n_dropped`` (underscores added if the name is taken).
 
     Other lines stay as they are, blank ones too. A null text stays null; a text of template
-    lines only becomes empty. ``limits`` are those of ``recurring_templates``.
+    lines only becomes empty. ``limits`` are those of ``recurring_lines``.
     """
-    tree: dict[int, list[tuple[str | None, ...]]] = {}
-    for row in recurring_templates(docs, text, depth=depth, **limits).collect():
-        tree.setdefault(row.leaf, []).append(tuple(row.template))
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-
-    def recurs(line: str) -> bool:
-        tokens = tokens_of(line)
-        return bool(tokens) and any(follows(tokens, t) for t in shared.value.get(leaf_of(tokens, depth), ()))
-
-    @F.pandas_udf("text string, dropped long")
-    def without(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for t in texts:
-            if t is None:
-                rows.append((None, 0))
-                continue
-            lines = t.split("\n")
-            own = [line for line in lines if not recurs(line)]
-            rows.append(("\n".join(own), len(lines) - len(own)))
-        return pd.DataFrame(rows, columns=["text", "dropped"])
-
-    new, count = free_name(docs, "new_text"), free_name(docs, "n_dropped")
-    return (docs.withColumn(new, without(F.col(text)))
-            .select(*[F.col(f"{new}.text").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns],
-                    F.col(f"{new}.dropped").alias(count)))
+    row, of, places, new, count = (free_name(docs, c) for c in ("row_id", "of_row", "places", "new_text", "n_dropped"))
+    rows = with_row_ids(docs, row)
+    found = recurring_lines(rows.select(F.col(row).alias("row"), F.col(text).alias("text")), **limits)
+    dropped = stored(found.groupBy(F.col("row").alias(of)).agg(F.collect_list("at").alias(places)), "dropped")
+
+    @F.pandas_udf("string")
+    def without(texts: pd.Series, places: pd.Series) -> pd.Series:
+        kept = []
+        for t, at in zip(texts, places):
+            if at is not None:
+                gone = set(at)
+                t = "\n".join(line for i, line in enumerate(t.split("\n")) if i not in gone)
+            kept.append(t)
+        return pd.Series(kept, dtype=object)
+
+    return (rows.join(dropped, F.col(row) == F.col(of), "left").withColumn(new, without(F.col(text), F.col(places)))
+            .select(*[F.col(new).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns],
+                    F.coalesce(F.array_size(places), F.lit(0)).cast("long").alias(count)))

@@ -77,6 +77,14 @@ def test_template_lines_go_with_varying_fields_and_copies_stay(spark):
     assert all(got[i].text == same and got[i].n_dropped == 0 for i in range(60, 100))
 
 
+def test_a_line_in_few_of_many_documents_goes(spark):
+    rng = random.Random(8)
+    own = [prose(rng, 1 + i % 12, 3) for i in range(20_000)]
+    texts = [t + "\nAll rights reserved by the owner" if i < 15 else t for i, t in enumerate(own)]
+    got = line_dedup.drop_recurring_lines(table(spark, texts)).where("doc_id < 15").collect()
+    assert sorted((r.doc_id, r.text) for r in got) == list(enumerate(own[:15]))
+
+
 def test_line_removal_leaves_odd_rows_as_they_are(spark):
     docs = odd_documents(spark).withColumn("n_dropped", F.lit("x"))
     got = line_dedup.drop_recurring_lines(docs)
