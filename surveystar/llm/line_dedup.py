@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.llm.common import document_shape, free_name, shapes_seen, with_row_ids
+from surveystar.llm.common import free_name, with_row_ids
+from surveystar.llm.simhash import fingerprint, groups
 from surveystar.session import stored
 
 VARIABLE = "<*>"
@@ -48,23 +49,21 @@ def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[start:start + _AT_ONCE]
 
 
-def recurring_lines(texts: DataFrame, *, depth: int = 3, min_documents: int = 10, min_shapes: int = 8,
-                    min_fixed: float = 0.5) -> DataFrame:
+def recurring_lines(texts: DataFrame, *, depth: int = 3, min_documents: int = 10, min_fixed: float = 0.5) -> DataFrame:
     """``row`` and ``at`` (from 0) of the lines that follow recurring templates.
 
     ``texts`` has a unique ``row`` and its ``text``. A template recurs if its lines stand in at
-    least ``min_documents`` documents, however large the corpus, and in documents of at least
-    ``min_shapes`` different shapes, so that copies of one document do not count as many. At
-    least the share ``min_fixed`` of its positions must be fixed.
+    least ``min_documents`` documents, however large the corpus. Near-duplicates count as one
+    document. At least the share ``min_fixed`` of its positions must be fixed.
     """
     texts = texts.where(F.col("text").isNotNull())
 
     def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in _portions(batches):
-            yield pd.DataFrame([(row, at, leaf_of(tokens, depth), key_of(tokens), shape)
-                                for row, text, shape in zip(part["row"], part["text"], part["text"].map(document_shape))
+            yield pd.DataFrame([(row, at, leaf_of(tokens, depth), key_of(tokens), own)
+                                for row, text, own in zip(part["row"], part["text"], map(fingerprint, part["text"]))
                                 for at, line in enumerate(text.split("\n")) if (tokens := tokens_of(line))],
-                               columns=["row", "at", "leaf", "key", "shape"])
+                               columns=["row", "at", "leaf", "key", "print"])
 
     def worded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in _portions(batches):
@@ -72,17 +71,16 @@ def recurring_lines(texts: DataFrame, *, depth: int = 3, min_documents: int = 10
                                 for line in set(text.split("\n")) if (tokens := tokens_of(line))],
                                columns=["in_leaf", "in_key", "line"])
 
-    def recurs() -> Column:
-        return (F.col("n") >= min_documents) & (F.col("shapes") >= min_shapes)
-
-    lines = stored(texts.mapInPandas(parsed, "row long, at int, leaf long, key long, shape long"), "lines")
-    seen = lines.select("leaf", "key", "row", "shape").distinct()
-    documents = F.count_distinct("row").alias("n"), shapes_seen("shape").alias("shapes")
-    keys = stored(seen.groupBy("leaf", "key").agg(*documents), "keys")
+    lines = stored(texts.mapInPandas(parsed, "row long, at int, leaf long, key long, print long"), "lines")
+    known = groups(lines.select(F.col("row").alias("doc_id"), "print"))
+    seen = stored(lines.select("leaf", "key", "print").distinct().join(known, F.col("print") == F.col("of"))
+                  .select("leaf", "key", "component_id").distinct(), "seen")
+    keys = stored(seen.groupBy("leaf", "key").agg(F.count(F.lit(1)).alias("n")), "keys")
+    documents, recurs = F.count_distinct("component_id").alias("n"), F.col("n") >= min_documents
 
     # Only leaves that hold different lines can have a template with wildcards.
-    mixed = (seen.groupBy("leaf").agg(*documents, (F.min("key") < F.max("key")).alias("mixed"))
-             .where(recurs() & F.col("mixed")).select("leaf"))
+    mixed = (seen.groupBy("leaf").agg(documents, (F.min("key") < F.max("key")).alias("mixed"))
+             .where(recurs & F.col("mixed")).select("leaf"))
     words = stored(texts.mapInPandas(worded, "in_leaf long, in_key long, line string")
                    .join(mixed, F.col("in_leaf") == F.col("leaf"), "left_semi").distinct()
                    .join(keys, F.col("in_key") == F.col("key")).select("leaf", "key", "n", F.split("line", " ").alias("tokens")), "words")
@@ -94,9 +92,9 @@ def recurring_lines(texts: DataFrame, *, depth: int = 3, min_documents: int = 10
                .where(F.col("fixed") >= F.size("row") * min_fixed).select("of", F.col("row.token").alias("template")))
     fits = F.forall(F.arrays_zip("tokens", "template"), lambda x: x["template"].isNull() | (x["template"] == x["tokens"]))
     fitting = stored(words.join(general, (F.col("leaf") == F.col("of")) & fits).select("leaf", "key"), "fitting")
-    shared = seen.join(fitting, ["leaf", "key"], "left_semi").groupBy("leaf").agg(*documents).where(recurs()).select("leaf")
+    shared = seen.join(fitting, ["leaf", "key"], "left_semi").groupBy("leaf").agg(documents).where(recurs).select("leaf")
 
-    recurring = keys.where(recurs()).select("key").union(fitting.join(shared, "leaf", "left_semi").select("key"))
+    recurring = keys.where(recurs).select("key").union(fitting.join(shared, "leaf", "left_semi").select("key"))
     return lines.join(recurring, "key", "left_semi").select("row", "at")
 
 

@@ -16,14 +16,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.llm.common import SPACES, document_shape, free_name, shapes_seen, with_row_ids
+from surveystar.llm.common import SPACES, free_name, with_row_ids
+from surveystar.llm.simhash import fingerprint, groups
 from surveystar.session import stored
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 _DIGITS = re.compile(rb"[0-9]+")
 
-_PROFILE = ("host string, shape long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+_PROFILE = ("host string, print long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
             "n_repeat_words long, lines array<struct<line:long,words:int>>")
 
 
@@ -72,17 +73,16 @@ def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         counts = pd.DataFrame([profile(t) for t in batch["text"]], index=batch.index,
                               columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"])
-        yield pd.concat([batch.drop(columns="text"), counts], axis=1).assign(shape=batch["text"].map(document_shape))
+        yield pd.concat([batch.drop(columns="text"), counts], axis=1).assign(print=[fingerprint(t) for t in batch["text"]])
 
 
 def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source", *, min_words: int = 20,
-          max_repeated_percent: int = 30, min_documents: int = 10, min_share: float = 0.01, min_shapes: int = 8,
+          max_repeated_percent: int = 30, min_documents: int = 10, min_share: float = 0.01,
           min_own: float = 0.3) -> DataFrame:
     """The verdict on every document: ``doc_id``, its counts, ``base_failed`` and ``kept``.
 
     A line is above the limits if it occurs in at least ``min_documents`` documents of its
-    host, in at least the share ``min_share`` of them, and in documents of at least
-    ``min_shapes`` different shapes, so that copies of one document do not count as many.
+    host, near-duplicates counted as one, and in at least the share ``min_share`` of them.
     ``n_frequent_words`` counts the words in such lines. A document is kept if it passes the
     base rules and at least the share ``min_own`` of its words stands in other lines.
 
@@ -94,10 +94,11 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str
                                   F.coalesce(F.col(text), F.lit("")).alias("text"))
                       .mapInPandas(_profiles, f"doc_id {kind}, {_PROFILE}")
                       .withColumn("row", F.monotonically_increasing_id()), "profiles")
-    lines = profiles.select("row", "host", "shape", F.inline("lines"))
+    lines = profiles.select("row", "host", "print", F.inline("lines"))
     hosts = profiles.groupBy(F.col("host").alias("of")).agg(F.count(F.lit(1)).alias("documents"))
-    frequent = (lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"), shapes_seen("shape").alias("shapes"))
-                .where((F.col("n") >= min_documents) & (F.col("shapes") >= min_shapes))
+    known = groups(profiles.select(F.col("row").alias("doc_id"), "print")).withColumnRenamed("of", "known")
+    frequent = (lines.select("host", "line", "print").distinct().join(known, F.col("print") == F.col("known"))
+                .groupBy("host", "line").agg(F.count_distinct("component_id").alias("n")).where(F.col("n") >= min_documents)
                 .join(hosts, F.col("host").eqNullSafe(F.col("of")))
                 .where(F.col("n") >= F.col("documents") * min_share)
                 .select(F.col("host").alias("at"), F.col("line").alias("above")))
@@ -105,7 +106,7 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str
                .groupBy("row").agg(F.sum("words").alias("n_frequent_words")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     own = F.col("n_words") - F.col("n_frequent_words")
-    return (profiles.drop("lines", "host", "shape").join(removed, "row", "left").drop("row")
+    return (profiles.drop("lines", "host", "print").join(removed, "row", "left").drop("row")
             .withColumn("n_frequent_words", F.coalesce("n_frequent_words", F.lit(0).cast("long")))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (own >= F.col("n_words") * min_own)))

@@ -116,6 +116,17 @@ def near_links(prints: DataFrame, max_bits: int = 3, max_cell: int = 2000) -> Da
     return pairs if crowded is None else pairs.union(_crowded_links(crowded, max_bits))
 
 
+def groups(rows: DataFrame, max_bits: int = 3) -> DataFrame:
+    """The near-duplicate group of each distinct ``print``: ``of`` (the print) and ``component_id``.
+
+    ``rows`` has ``doc_id`` and ``print``. The component is the smallest id reachable over links.
+    """
+    prints = stored(rows.groupBy("print").agg(F.min("doc_id").alias("node")).where(F.col("node").isNotNull()), "distinct")
+    linked = components(near_links(prints, max_bits).where(F.col("a") != F.col("b"))).withColumnRenamed("node", "linked")
+    return (prints.join(linked, F.col("node") == F.col("linked"), "left")
+            .select(F.col("print").alias("of"), F.coalesce("component", "node").alias("component_id")))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *, shingle: int = 3,
                     max_bits: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of each document.
@@ -125,11 +136,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     A row with a null id links nothing and is in no component.
     """
     rows = stored(docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), shingle).alias("print")), "prints")
-    prints = stored(rows.groupBy("print").agg(F.min("doc_id").alias("node")).where(F.col("node").isNotNull()), "distinct")
-    groups = components(near_links(prints, max_bits).where(F.col("a") != F.col("b"))).withColumnRenamed("node", "linked")
-    known = (prints.join(groups, F.col("node") == F.col("linked"), "left")
-             .select(F.col("print").alias("of"), F.coalesce("component", "node").alias("component_id")))
-    return (rows.join(known, F.col("print") == F.col("of"), "left")
+    return (rows.join(groups(rows, max_bits), F.col("print") == F.col("of"), "left")
             .select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                     F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
 
@@ -138,6 +145,6 @@ def keep_one_of_each(docs: DataFrame, text: str = "text", **settings) -> DataFra
     """``docs`` with one row of each group of near-duplicates, repeated rows included."""
     row = free_name(docs, "row_id")
     rows = with_row_ids(docs, row)
-    groups = near_duplicates(rows, row, text, **settings)
-    extra = stored(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(row)), "copies")
+    found = near_duplicates(rows, row, text, **settings)
+    extra = stored(found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(row)), "copies")
     return rows.join(extra, row, "left_anti").select(docs.columns)

@@ -85,6 +85,19 @@ def test_a_line_in_few_of_many_documents_goes(spark):
     assert sorted((r.doc_id, r.text) for r in got) == list(enumerate(own[:15]))
 
 
+def test_lines_count_by_documents_also_where_all_have_one_layout(spark):
+    rng = random.Random(9)
+    notice = "All rights reserved by the owner"
+    own = [prose(rng, 8) for _ in range(30)]
+    edited = prose(rng, 60)
+    copies = [edited.replace(edited[:5], f"{rng.choice(WORDS)}z", 1) for _ in range(30)]
+    docs = table(spark, [*[f"{t}\n{notice}" for t in own], *copies])
+    got = {r.doc_id: r.text for r in line_dedup.drop_recurring_lines(docs).collect()}
+    assert [got[i] for i in range(60)] == [*own, *copies]
+    verdicts = {r.doc_id: r.n_frequent_words for r in quality_rules.judge(docs).collect()}
+    assert [verdicts[i] for i in range(60)] == [6] * 30 + [0] * 30
+
+
 def test_line_removal_leaves_odd_rows_as_they_are(spark):
     docs = odd_documents(spark).withColumn("n_dropped", F.lit("x"))
     got = line_dedup.drop_recurring_lines(docs)
