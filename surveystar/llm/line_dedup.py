@@ -1,9 +1,9 @@
 """Removes lines that follow templates recurring across documents.
 
 Lines are parsed by a tree of fixed depth, as in log parsing: first by their number of tokens,
-then by their leading tokens. Tokens with digits count as variable from the start. Lines in
-one leaf share a template: at each further position the token that more than half of them
-have, or a wildcard. Notices, navigation and generated records are found this way even where
+then by their leading tokens. Tokens with digits count as variable from the start, except in
+lines that hold little else. Lines in one leaf share a template: at each further position the
+token that more than half of them have, or a wildcard. Notices, navigation and generated records are found this way even where
 names, dates or numbers differ, and go from every document that holds them.
 """
 
@@ -27,20 +27,26 @@ _AT_ONCE = 200
 _HAS_DIGIT = re.compile(r"\d")
 
 
-def tokens_of(line: str) -> list[str]:
-    """The tokens of a line, those with a digit replaced by the wildcard."""
-    tokens = line.split()
-    return [VARIABLE if _HAS_DIGIT.search(t) else t for t in tokens] if _HAS_DIGIT.search(line) else tokens
-
-
-def leaf_of(tokens: list[str], depth: int) -> int:
-    """The leaf of the parse tree that a line belongs to, as a hash."""
-    return xxhash.xxh3_64_intdigest(f"{len(tokens)} {' '.join(tokens[:depth])}") - (1 << 63)
+def parse(line: str, depth: int = 3, min_fixed: float = 0.5) -> tuple[int, int, str] | None:
+    """The leaf of the parse tree that a line belongs to and a hash of the whole line, both with
+    variable tokens as wildcards, and that wording. None for a blank line.
 
-
-def key_of(tokens: list[str]) -> int:
-    """A hash of all tokens of a line."""
-    return xxhash.xxh3_64_intdigest(" ".join(tokens)) - (1 << 63)
+    A line with less than the share ``min_fixed`` of fixed tokens, such as a row of numbers, is
+    all data: it keeps its own tokens and a leaf of its own, so only equal lines meet there.
+    """
+    tokens = line.split()
+    if not tokens:
+        return None
+    leading = depth
+    if _HAS_DIGIT.search(line):
+        masked = [VARIABLE if _HAS_DIGIT.search(t) else t for t in tokens]
+        if len(tokens) - masked.count(VARIABLE) >= min_fixed * len(tokens):
+            tokens = masked
+        else:
+            leading = len(tokens)
+    wording = " ".join(tokens)
+    leaf = xxhash.xxh3_64_intdigest(f"{len(tokens)} {' '.join(tokens[:leading])}")
+    return leaf - (1 << 63), xxhash.xxh3_64_intdigest(wording) - (1 << 63), wording
 
 
 def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -60,15 +66,15 @@ def recurring_lines(texts: DataFrame, *, depth: int = 3, min_documents: int = 10
 
     def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in _portions(batches):
-            yield pd.DataFrame([(row, at, leaf_of(tokens, depth), key_of(tokens), own)
+            yield pd.DataFrame([(row, at, *found[:2], own)
                                 for row, text, own in zip(part["row"], part["text"], map(fingerprint, part["text"]))
-                                for at, line in enumerate(text.split("\n")) if (tokens := tokens_of(line))],
+                                for at, line in enumerate(text.split("\n")) if (found := parse(line, depth, min_fixed))],
                                columns=["row", "at", "leaf", "key", "print"])
 
     def worded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in _portions(batches):
-            yield pd.DataFrame([(leaf_of(tokens, depth), key_of(tokens), " ".join(tokens)) for text in part["text"]
-                                for line in set(text.split("\n")) if (tokens := tokens_of(line))],
+            yield pd.DataFrame([found for text in part["text"]
+                                for line in set(text.split("\n")) if (found := parse(line, depth, min_fixed))],
                                columns=["in_leaf", "in_key", "line"])
 
     lines = stored(texts.mapInPandas(parsed, "row long, at int, leaf long, key long, print long"), "lines")
@@ -88,7 +94,7 @@ def recurring_lines(texts: DataFrame, *, depth: int = 3, min_documents: int = 10
     fixed = (votes.groupBy("leaf", "at").agg(F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("all"))
              .select("leaf", "at", F.when(F.col("top.n") * 2 > F.col("all"), F.col("top.token")).alias("token")))
     general = (fixed.groupBy(F.col("leaf").alias("of"))
-               .agg(F.sort_array(F.collect_list(F.struct("at", "token"))).alias("row"), F.count("token").alias("fixed"))
+               .agg(F.sort_array(F.collect_list(F.struct("at", "token"))).alias("row"), F.count_if(F.col("token") != VARIABLE).alias("fixed"))
                .where(F.col("fixed") >= F.size("row") * min_fixed).select("of", F.col("row.token").alias("template")))
     fits = F.forall(F.arrays_zip("tokens", "template"), lambda x: x["template"].isNull() | (x["template"] == x["tokens"]))
     fitting = stored(words.join(general, (F.col("leaf") == F.col("of")) & fits).select("leaf", "key"), "fitting")

@@ -98,6 +98,13 @@ def test_lines_count_by_documents_also_where_all_have_one_layout(spark):
     assert [verdicts[i] for i in range(60)] == [6] * 30 + [0] * 30
 
 
+def test_rows_of_numbers_stay_unless_the_same_row_recurs(spark):
+    rng = random.Random(10)
+    own = [f"{prose(rng, 1 + i % 12)}\n{i} 7 {2000 + i}\n2024 01 01 {i} {i * i}\nsum {i} {i + 1} {i + 2}" for i in range(40)]
+    got = line_dedup.drop_recurring_lines(table(spark, [f"{t}\n12 7 2024" for t in own])).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == list(enumerate(own))
+
+
 def test_line_removal_leaves_odd_rows_as_they_are(spark):
     docs = odd_documents(spark).withColumn("n_dropped", F.lit("x"))
     got = line_dedup.drop_recurring_lines(docs)
