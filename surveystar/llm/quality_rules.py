@@ -77,12 +77,11 @@ def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source", *, min_words: int = 20,
-          max_repeated_percent: int = 30, min_documents: int = 10, min_share: float = 0.01,
-          min_own: float = 0.3) -> DataFrame:
+          max_repeated_percent: int = 30, min_documents: int = 10, min_own: float = 0.3) -> DataFrame:
     """The verdict on every document: ``doc_id``, its counts, ``base_failed`` and ``kept``.
 
     A line is above the limits if it occurs in at least ``min_documents`` documents of its
-    host, near-duplicates counted as one, and in at least the share ``min_share`` of them.
+    host, however many the host has. Near-duplicates count as one document.
     ``n_frequent_words`` counts the words in such lines. A document is kept if it passes the
     base rules and at least the share ``min_own`` of its words stands in other lines.
 
@@ -95,12 +94,9 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str
                       .mapInPandas(_profiles, f"doc_id {kind}, {_PROFILE}")
                       .withColumn("row", F.monotonically_increasing_id()), "profiles")
     lines = profiles.select("row", "host", "print", F.inline("lines"))
-    hosts = profiles.groupBy(F.col("host").alias("of")).agg(F.count(F.lit(1)).alias("documents"))
-    known = groups(profiles.select(F.col("row").alias("doc_id"), "print")).withColumnRenamed("of", "known")
-    frequent = (lines.select("host", "line", "print").distinct().join(known, F.col("print") == F.col("known"))
+    known = groups(profiles.select(F.col("row").alias("doc_id"), "print"))
+    frequent = (lines.select("host", "line", "print").distinct().join(known, F.col("print") == F.col("of"))
                 .groupBy("host", "line").agg(F.count_distinct("component_id").alias("n")).where(F.col("n") >= min_documents)
-                .join(hosts, F.col("host").eqNullSafe(F.col("of")))
-                .where(F.col("n") >= F.col("documents") * min_share)
                 .select(F.col("host").alias("at"), F.col("line").alias("above")))
     removed = (lines.join(frequent, F.col("host").eqNullSafe(F.col("at")) & (F.col("line") == F.col("above")))
                .groupBy("row").agg(F.sum("words").alias("n_frequent_words")))

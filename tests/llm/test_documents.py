@@ -57,6 +57,15 @@ def test_lines_frequent_in_a_host_deplete_documents_but_copies_do_not(spark):
     assert all(got[i].kept for i in range(41, 101))
 
 
+def test_a_notice_counts_alike_in_large_and_small_hosts(spark):
+    rng = random.Random(11)
+    notice = " ".join(f"notice{a}{b}" for a in "abcdefgh" for b in "pqrstu")
+    pages = [f"{prose(rng, 4 + i % 12)}\n{notice}" for i in range(12)] + [notice]
+    large = table(spark, [*pages, *[prose(rng, 2) for _ in range(2000)]], "large")
+    got = quality_rules.judge(large.union(table(spark, pages, "small"))).where("n_frequent_words > 0").collect()
+    assert Counter((r.doc_id, r.kept) for r in got) == {(i, i < 12): 2 for i in range(13)}
+
+
 def test_quality_rules_on_odd_rows_and_clashing_columns(spark):
     docs = odd_documents(spark).withColumn("row_id", F.lit("x")).withColumn("kept", F.lit(1))
     got = quality_rules.judge(docs)
