@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveystar.llm import (byte_bpe, line_dedup, mixing, neighbours, quality_ranking, quality_rules, simhash, toxicity,
-                            url_rules)
+from surveystar.llm import (alignment, byte_bpe, collocations, line_dedup, minhash, mixing, neighbours, quality_ranking,
+                            quality_rules, simhash, toxicity, url_rules)
 from surveystar.llm.common import labelled_sample
 from surveystar.session import read_table
 
@@ -23,6 +23,7 @@ TOXICITY_SAMPLE = {0: 2000, 1: 1000}
 URL_RULES = [url_rules.ListedRule("net/", "block"), url_rules.ListedRule("example.net/en/", "allow"),
              url_rules.ListedRule("example.com/de/", "block"), url_rules.ListedRule("org/fr/", "allow")]
 RANKS = "byte_bpe_multi_50k.tiktoken"
+ALIGNED = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def ranks_path() -> str:
@@ -95,3 +96,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages the URL rules, listed and mined, allow or block."""
     return url_rules.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens of each document match, and how common these matches are."""
+    docs = read_table(spark, folder, "documents")
+    aligned = alignment.align(docs, *[os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED])
+    groups = F.when(F.col("n_left") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = alignment.link_support(aligned.select("doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "n_groups",
+                                                    groups.alias("groups_sha256"), "links"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest word combinations of each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def similar_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of each document by its word shingles, and whether it stays."""
+    return minhash.near_duplicates(read_table(spark, folder, "documents"), percent=85)
