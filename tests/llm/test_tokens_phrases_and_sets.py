@@ -104,7 +104,7 @@ def slow_collocations(rows, min_count, top):
             for lang, own in scored.items() for i, (value, a, p, l, r) in enumerate(sorted(own)[:top])}
 
 
-@pytest.mark.parametrize("trie_size", [1_000_000, 15])
+@pytest.mark.parametrize("trie_size", [500_000, 15])
 def test_collocations_match_counting_every_phrase(spark, trie_size):
     rng = random.Random(13)
     words = ["New", "york", "City", "a", "b", "c.", "d,e", "É", "é", "x\ty", " ", "-\n"]
