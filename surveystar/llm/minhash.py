@@ -1,10 +1,11 @@
 """Near-duplicate documents by MinHash signatures, joined over an inverted index.
 
-A document is posted under every value of its signature's leading coordinates. Two similar
-documents agree in at least ``matches`` of all coordinates, so they meet under one of the first
-``coordinates - matches + 1``: only this prefix is posted. Where they meet, the rest of the
-collisions is counted, and pairs below the threshold are skipped. What remains is confirmed on
-the full sets of word shingles.
+The coordinates of a document's signature, each with its value, are its tokens. Two similar
+documents have at least ``matches`` tokens in common. So they still meet if each is posted under
+all its tokens but the ``matches - 1`` most frequent ones: this prefix leaves out what many
+documents share, and documents with fewer tokens in common with others altogether. Where two
+documents meet, the rest of their collisions is counted, and pairs below the threshold are
+skipped. What remains is confirmed on the full sets of word shingles.
 
 Large groups of copies would give a quadratic number of pairs. So the members of a posting list
 are first compared with its most typical one, and afterwards only members that this has not yet
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from surveystar.llm.components import components
 from surveystar.session import stored
 
-COORDINATES, MATCHES = 16, 5
+COORDINATES, MATCHES = 32, 14
 # Odd factors that mix word hashes into shingles and shingles into coordinates.
 _FACTORS = np.random.default_rng(42).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 _LANES = [f"lanes{i}" for i in range(COORDINATES // 4)]
@@ -112,12 +113,13 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int
     return stored(pairs.join(left, "a").join(right, "b").where(similar("set_a", "set_b")).select("a", "b"), "links")
 
 
-def _open_pairs(members: DataFrame, last: int, can_link: Column, most_outside: int, matches: int) -> DataFrame:
+def _open_pairs(members: DataFrame, ordered: DataFrame, can_link: Column, most_outside: int, matches: int) -> DataFrame:
     """Pairs that can link members of one list which are in different components.
 
-    ``members`` has ``key`` (the list), ``at`` (its last coordinate), ``component`` and ``own``.
-    In a list, the members outside its largest component are compared with all. If more than
-    ``most_outside`` are, the list is split by a further coordinate on which pairs must agree.
+    ``members`` has ``key`` (the list), ``at`` (the token's place among those of the member in
+    ``ordered``), ``component`` and ``own``. In a list, the members outside its largest component
+    are compared with all. If more than ``most_outside`` are, the list is split by a further
+    token that pairs must have in common.
     """
     found = []
     for level in range(1, matches + 1):
@@ -135,9 +137,10 @@ def _open_pairs(members: DataFrame, last: int, can_link: Column, most_outside: i
         crowded = open_.where(~direct)
         if level == matches or crowded.isEmpty():
             return reduce(DataFrame.union, found)
-        further = F.explode(F.sequence(F.col("at") + 1, F.lit(last + level)))
-        members = (crowded.where(F.col("at") < last + level).select("key", "component", "own", further.alias("at"))
-                   .withColumn("key", F.xxhash64("key", "at", F.get("own.values", F.col("at")))))
+        until = F.size("tokens") - matches + level
+        members = (crowded.join(ordered.select(F.col("node").alias("of"), "tokens"), F.col("own.node") == F.col("of")).where(F.col("at") < until)
+                   .select("key", "component", "own", "tokens", F.explode(F.sequence(F.col("at") + 1, until)).alias("at"))
+                   .select(F.xxhash64("key", F.get("tokens.key", F.col("at"))).alias("key"), "at", "component", "own"))
     raise AssertionError("unreachable")
 
 
@@ -151,7 +154,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     empty set and link with nothing. A row with a null id links nothing, has no component and is kept.
 
     With the default ``matches``, a pair that is just similar enough at 80 % is missed with a
-    probability of about 3 in a million, at 85 % of 1 in 8 million; no other pair is lost.
+    probability of about one in a million, at 85 % of one in a hundred million; the more similar
+    a pair, the less likely it is missed.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind, lanes = docs.schema["doc_id"].dataType.simpleString(), ", ".join(f"{c} long" for c in _LANES)
@@ -160,16 +164,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # Equal sets are one node, so exact copies cost nothing further on.
     nodes = stored(rows.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy("set_key")
                    .agg(F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("n_shingles", "values", *_LANES)]), "nodes")
-    last = COORDINATES - matches
-    own = F.struct("node", F.col("n_shingles").alias("n"), "values", *_LANES).alias("own")
-    postings = nodes.select("set_key", own, F.posexplode(F.slice("values", 1, last + 1)).alias("at", "value")).withColumn("key", F.xxhash64("at", "value"))
-    shared = stored(postings.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(F.col("key").alias("of"), "n"), "shared")
-    postings = stored(postings.join(shared, F.col("key") == F.col("of")).select("set_key", "key", "at", "own", "n"), "postings")
-
-    # The most typical member of a list is the one whose values most others share.
-    typical = postings.groupBy(F.col("set_key").alias("typical_key")).agg(F.sum("n").alias("common"))
-    hubs = (postings.join(typical, F.col("set_key") == F.col("typical_key")).groupBy(F.col("key").alias("of"))
-            .agg(F.max_by(F.col("own"), F.struct("common", "own.node")).alias("y")))
+    tokens = nodes.select("node", F.posexplode("values").alias("at", "value")).select("node", F.xxhash64("at", "value").alias("key"))
+    shared = stored(tokens.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1), "shared")
+    # Rarest first, in the same order for all documents.
+    ordered = stored(tokens.join(shared, "key").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("tokens"), F.sum("n").alias("common"))
+                     .where(F.size("tokens") >= matches), "tokens")
+    own = F.struct("node", F.col("n_shingles").alias("n"), "common", *_LANES).alias("own")
+    postings = stored(ordered.join(nodes, "node").select(own, F.posexplode(F.slice("tokens", 1, F.size("tokens") - matches + 1)).alias("at", "token"))
+                      .select(F.col("token.key").alias("key"), "at", "own"), "postings")
+
+    # The most typical member of a list is the one whose tokens most others share.
+    hubs = postings.groupBy(F.col("key").alias("of")).agg(F.max_by("own", F.struct("own.common", "own.node")).alias("y"))
     can_link = _can_link(percent, matches)
     first = _confirmed(postings.select("key", F.col("own").alias("x")).join(hubs, F.col("key") == F.col("of"))
                        .where((F.col("x.node") != F.col("y.node")) & can_link).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")),
@@ -177,7 +182,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     joined = components(first)
     members = (postings.join(joined, F.col("own.node") == F.col("node"), "left")
                .select("key", "at", "own", F.coalesce("component", "own.node").alias("component")))
-    rest = _confirmed(_open_pairs(members, last, can_link, most_outside, matches), docs, nodes, percent, size)
+    rest = _confirmed(_open_pairs(members, ordered, can_link, most_outside, matches), docs, nodes, percent, size)
     linked = components(first.union(rest)).withColumnRenamed("node", "linked")
     found = nodes.join(linked, F.col("node") == F.col("linked"), "left").select(
         F.col("set_key").alias("of_set"), F.coalesce("component", "node").alias("component"))
