@@ -25,7 +25,9 @@ WINDOW = 8
 _DIGITS = re.compile(rb"[0-9]+")
 
 _PROFILE = ("host string, print long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-            "n_repeat_words long, lines array<struct<line:long,words:int>>")
+            "n_repeat_words long, lines array<long>, line_words array<int>")
+# Documents profiled at a time: their lines take many times the memory of their text.
+_AT_ONCE = 200
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -52,7 +54,7 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     return int(np.count_nonzero(np.cumsum(edges)))
 
 
-def profile(text: str) -> tuple[int, int, int, int, int, list[dict]]:
+def profile(text: str) -> tuple[int, int, int, int, int, list[int], list[int]]:
     """The counts of one text, and its distinct normalised lines with the words they hold."""
     words = text.encode().split()
     own: dict[int, int] = {}
@@ -66,14 +68,14 @@ def profile(text: str) -> tuple[int, int, int, int, int, list[dict]]:
             key = xxhash.xxh3_64_intdigest(_DIGITS.sub(b"0", b" ".join(parts))) - (1 << 63)
             own[key] = own.get(key, 0) + len(parts)
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
-            n_lines - len(distinct), repeated_words(words), [{"line": k, "words": n} for k, n in own.items()])
+            n_lines - len(distinct), repeated_words(words), list(own), list(own.values()))
 
 
 def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        counts = pd.DataFrame([profile(t) for t in batch["text"]], index=batch.index,
-                              columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"])
-        yield pd.concat([batch.drop(columns="text"), counts], axis=1).assign(print=[fingerprint(t) for t in batch["text"]])
+    for part in (batch.iloc[start:start + _AT_ONCE] for batch in batches for start in range(0, len(batch), _AT_ONCE)):
+        counts = pd.DataFrame([profile(t) for t in part["text"]], index=part.index,
+                              columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines", "line_words"])
+        yield pd.concat([part.drop(columns="text"), counts], axis=1).assign(print=[fingerprint(t) for t in part["text"]])
 
 
 def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source", *, min_words: int = 20,
@@ -93,7 +95,7 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str
                                   F.coalesce(F.col(text), F.lit("")).alias("text"))
                       .mapInPandas(_profiles, f"doc_id {kind}, {_PROFILE}")
                       .withColumn("row", F.monotonically_increasing_id()), "profiles")
-    lines = profiles.select("row", "host", "print", F.inline("lines"))
+    lines = profiles.select("row", "host", "print", F.inline(F.arrays_zip(F.col("lines").alias("line"), F.col("line_words").alias("words"))))
     known = groups(profiles.select(F.col("row").alias("doc_id"), "print"))
     frequent = (lines.select("host", "line", "print").distinct().join(known, F.col("print") == F.col("of"))
                 .groupBy("host", "line").agg(F.count_distinct("component_id").alias("n")).where(F.col("n") >= min_documents)
@@ -102,7 +104,7 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str
                .groupBy("row").agg(F.sum("words").alias("n_frequent_words")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     own = F.col("n_words") - F.col("n_frequent_words")
-    return (profiles.drop("lines", "host", "print").join(removed, "row", "left").drop("row")
+    return (profiles.drop("lines", "line_words", "host", "print").join(removed, "row", "left").drop("row")
             .withColumn("n_frequent_words", F.coalesce("n_frequent_words", F.lit(0).cast("long")))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (own >= F.col("n_words") * min_own)))
