@@ -73,9 +73,8 @@ def recurring_lines(texts: DataFrame, *, depth: int = 3, min_documents: int = 10
 
     def worded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in _portions(batches):
-            yield pd.DataFrame([found for text in part["text"]
-                                for line in set(text.split("\n")) if (found := parse(line, depth, min_fixed))],
-                               columns=["in_leaf", "in_key", "line"])
+            yield pd.DataFrame([parse(lines[at], depth, min_fixed) for text, places in zip(part["text"], part["places"])
+                                if (lines := text.split("\n")) for at in places], columns=["leaf", "key", "line"])
 
     lines = stored(texts.mapInPandas(parsed, "row long, at int, leaf long, key long, print long"), "lines")
     known = groups(lines.select(F.col("row").alias("doc_id"), "print"))
@@ -87,9 +86,12 @@ def recurring_lines(texts: DataFrame, *, depth: int = 3, min_documents: int = 10
     # Only leaves that hold different lines can have a template with wildcards.
     mixed = (seen.groupBy("leaf").agg(documents, (F.min("key") < F.max("key")).alias("mixed"))
              .where(recurs & F.col("mixed")).select("leaf"))
-    words = stored(texts.mapInPandas(worded, "in_leaf long, in_key long, line string")
-                   .join(mixed, F.col("in_leaf") == F.col("leaf"), "left_semi").distinct()
-                   .join(keys, F.col("in_key") == F.col("key")).select("leaf", "key", "n", F.split("line", " ").alias("tokens")), "words")
+    # Each wording is read where it first stands.
+    places = (lines.join(mixed, "leaf", "left_semi").groupBy("key").agg(F.min(F.struct("row", "at")).alias("first"))
+              .groupBy(F.col("first.row").alias("of")).agg(F.collect_list("first.at").alias("places")))
+    words = stored(texts.join(stored(places, "places"), F.col("row") == F.col("of")).select("text", "places")
+                   .mapInPandas(worded, "leaf long, key long, line string").join(keys, ["leaf", "key"])
+                   .select("leaf", "key", "n", F.split("line", " ").alias("tokens")), "words")
     votes = words.select("leaf", "n", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").agg(F.sum("n").alias("n"))
     fixed = (votes.groupBy("leaf", "at").agg(F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("all"))
              .select("leaf", "at", F.when(F.col("top.n") * 2 > F.col("all"), F.col("top.token")).alias("token")))
