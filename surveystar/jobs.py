@@ -363,6 +363,23 @@ def language_pay_premium(spark: SparkSession, folder: str) -> DataFrame:
     return PP.language_pay_premium(fact(spark, folder), pairs(spark, folder), seed(spark, folder))
 
 
+def _stances(spark: SparkSession, folder: str) -> DataFrame:
+    from surveystar.plans import stances as SN
+    return SN.tech_stances(responses(spark, folder), latest_rates(spark, folder), seed(spark, folder))
+
+
+def tech_admired_desired(spark: SparkSession, folder: str) -> DataFrame:
+    """Per technology: who uses it, wants it, would start with it, and would keep it."""
+    from surveystar.plans import stances as SN
+    return SN.admired_desired(_stances(spark, folder), seed(spark, folder))
+
+
+def tech_migration_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """From technologies in use to those their users want but do not use yet."""
+    from surveystar.plans import stances as SN
+    return SN.migration_flows(materialized(_stances(spark, folder)))
+
+
 # ---------------------------------------------------------------- audits
 
 def screening_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,6 +407,13 @@ def unlisted_item_top(spark: SparkSession, folder: str) -> DataFrame:
     return RP.unlisted_item_top(B.unmatched_items(clean(spark, folder), seed(spark, folder), SPEC))
 
 
+def unmatched_item_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The label meant by each unmatched answer that differs in case, spacing or Unicode form."""
+    from surveystar.plans import repair as RE
+    report = B.unmatched_items(clean(spark, folder), seed(spark, folder), SPEC)
+    return RE.repaired_items(report, seed(spark, folder))
+
+
 # ---------------------------------------------------------------- co-use graph, itemsets, models
 
 def tech_pair_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
