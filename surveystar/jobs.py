@@ -8,6 +8,8 @@ select only the columns a job needs, so Parquet scans prune the rest.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from surveystar.operators import clean as C
 from surveystar.operators import dimensions as D
 from surveystar.operators import screen as S
 from surveystar.operators import star as ST
-from surveystar.session import new_output_dir, read_table, work_root
+from surveystar.session import lasting_dir, new_output_dir, read_table, stored, work_root
 from surveystar.sources import landing as LA
 from surveystar.sources import rates as R
 from surveystar.sources.sinks import ParquetSink
@@ -449,13 +451,26 @@ def tech_stack_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return M.tech_stack_clusters(stacks)
 
 
-def salary_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on respondents outside the hold-out, save the model, score the hold-out."""
+def _fitted_salary_model(spark: SparkSession, folder: str):
+    """Train on respondents outside the hold-out and save the model; returns it and all examples."""
     from surveystar.plans import models as M
     from surveystar.plans import usage as U
     facts = fact(spark, folder)
     # Fitting makes several passes (encoders, vocabulary, trees): read the examples once.
-    work_root(spark)
-    examples = M.salary_examples(facts, U.respondent_stack_arrays(facts, pairs(spark, folder))).checkpoint(eager=True)
-    model = M.train_salary_model(examples, new_output_dir(spark, "salary-model"))
-    return M.score_salary(model, examples)
+    examples = stored(M.salary_examples(facts, U.respondent_stack_arrays(facts, pairs(spark, folder))), "examples")
+    path = f"{lasting_dir(spark, 'salary-models', folder)}/{time.time_ns():020d}"
+    return M.train_salary_model(examples, path), examples
+
+
+def salary_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on respondents outside the hold-out, save the model, score the hold-out."""
+    from surveystar.plans import models as M
+    return M.score_salary(*_fitted_salary_model(spark, folder))
+
+
+def salary_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict pay with the saved model for all eligible rows that it was not trained on."""
+    from surveystar.plans import models as M
+    model = M.latest_salary_model(spark, lasting_dir(spark, "salary-models", folder)) or _fitted_salary_model(spark, folder)[0]
+    rows = M.unseen_rows(responses(spark, folder), latest_rates(spark, folder), seed(spark, folder))
+    return M.predict_pay(model, rows).select(SPEC.key, "source_file", "given_usd", "predicted")

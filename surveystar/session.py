@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -70,6 +71,15 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return _join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def lasting_dir(spark: SparkSession, name: str, source: str) -> str:
+    """A folder that later sessions find again, for what jobs keep about the tables at ``source``.
+
+    It lies under ``spark.checkpoint.dir``; without that setting it lasts as long as the session.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or work_root(spark)
+    return _join(root, f"{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}")
+
+
 # Where each stored frame lies, so that ``discard`` removes exactly what ``stored`` wrote.
 _STORED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from surveystar import jobs
+from surveystar.operators import screen
 from surveystar.operators.quantiles import grouped_median
 from surveystar.plans import cooccurrence as CO
 
@@ -153,6 +154,17 @@ def test_salary_model_beats_the_median(spark):
     assert model_err <= 0.8 * base_err
 
 
+def test_saved_salary_model_scores_all_rows_it_has_not_seen(spark):
+    folder = data_dir("sf0.001")
+    held_out = sorted((r["ResponseId"], round(r["actual"], 2), round(r["predicted"], 6)) for r in jobs.salary_model(spark, folder).collect())
+    scored = jobs.salary_scoring(spark, folder).collect()
+    assert all(math.isfinite(r["predicted"]) and r["predicted"] > 0 for r in scored)
+    assert sorted((r["ResponseId"], round(r["given_usd"], 2), round(r["predicted"], 6)) for r in scored if (r["given_usd"] or 0) > 0) == held_out
+    asked = jobs.responses(spark, folder).where(screen.attention_check() & screen.professional() & screen.employment())
+    trained_on = jobs.fact(spark, folder).where("`CompTotal(USD)` > 0 AND pmod(ResponseId, 5) != 0")
+    assert len(scored) == asked.count() - trained_on.count() > len(held_out)
+
+
 def test_stack_clusters_cover_every_respondent(spark):
     folder = data_dir("sf0.001")
     clusters = jobs.tech_stack_clusters(spark, folder)
