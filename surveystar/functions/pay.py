@@ -66,8 +66,10 @@ def usd_divide_round(amount: Column | str, rate: Column | str) -> Column:
 
 
 def cents(usd: Column | str) -> Column:
-    """Whole cents of a dollar value, for exact integer sums of pay."""
-    return F.floor(_col(usd) * F.lit(100.0) + F.lit(0.5))
+    """Whole cents of a dollar value, for exact sums of pay; NULL beyond 38 digits."""
+    exact = _col(usd) * F.lit(100.0) + F.lit(0.5)
+    # Doubles this large are whole numbers already, and too large for a bigint.
+    return F.when(F.abs(exact) < 9e18, F.floor(exact).cast("decimal(38,0)")).otherwise(exact.try_cast("decimal(38,0)"))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -27,6 +27,8 @@ from surveystar.sources.sinks import ParquetSink
 from surveystar.spec import DEVELOPER_SURVEY as SPEC
 
 DEFAULT_COLUMN = "LanguageHaveWorkedWith"
+LANGUAGES = "RespondentLanguage"
+STANCES = tuple(b.bridge for b in SPEC.bridges if b.dimension == "DevWorkflow")
 
 
 # ---------------------------------------------------------------- inputs
@@ -64,9 +66,10 @@ def fact(spark: SparkSession, folder: str) -> DataFrame:
     return ST.project_fact(clean(spark, folder), SPEC)
 
 
-def pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """All bridges as ``(bridge, ResponseId, id)``."""
-    return B.bridges_all(clean(spark, folder), seed(spark, folder), SPEC)
+def pairs(spark: SparkSession, folder: str, *bridges: str) -> DataFrame:
+    """The named bridges, by default all, as ``(bridge, ResponseId, id)``; only their columns are
+    read."""
+    return B.bridges_all(clean(spark, folder), seed(spark, folder), SPEC, [SPEC.bridge(b) for b in bridges] or None)
 
 
 def materialized(df: DataFrame) -> DataFrame:
@@ -301,7 +304,7 @@ def late_file_report(spark: SparkSession, folder: str) -> DataFrame:
 def language_usage_pay(spark: SparkSession, folder: str) -> DataFrame:
     """For each programming language: respondents, joined fact rows, mean pay, total cents."""
     from surveystar.plans import usage as U
-    return U.language_usage_pay(fact(spark, folder), pairs(spark, folder), seed(spark, folder))
+    return U.language_usage_pay(fact(spark, folder), pairs(spark, folder, LANGUAGES), seed(spark, folder))
 
 
 def label_usage_pay(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,12 +314,12 @@ def label_usage_pay(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_languages_per_country(spark: SparkSession, folder: str) -> DataFrame:
     from surveystar.plans import usage as U
-    return U.top_labels_per_country(fact(spark, folder), pairs(spark, folder), seed(spark, folder))
+    return U.top_labels_per_country(fact(spark, folder), pairs(spark, folder, LANGUAGES), seed(spark, folder))
 
 
 def ai_workflow_stance(spark: SparkSession, folder: str) -> DataFrame:
     from surveystar.plans import usage as U
-    return U.ai_workflow_stance(pairs(spark, folder), seed(spark, folder))
+    return U.ai_workflow_stance(pairs(spark, folder, *STANCES), seed(spark, folder))
 
 
 def approx_distinct_per_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,7 +365,7 @@ def approx_pay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_pay_premium(spark: SparkSession, folder: str) -> DataFrame:
     from surveystar.plans import pay as PP
-    return PP.language_pay_premium(fact(spark, folder), pairs(spark, folder), seed(spark, folder))
+    return PP.language_pay_premium(fact(spark, folder), pairs(spark, folder, LANGUAGES), seed(spark, folder))
 
 
 def _stances(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,27 +423,27 @@ def unmatched_item_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 def tech_pair_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     from surveystar.plans import cooccurrence as CO
-    return CO.tech_pair_cooccurrence(pairs(spark, folder))
+    return CO.tech_pair_cooccurrence(pairs(spark, folder, LANGUAGES))
 
 
 def tech_cooccurrence_components(spark: SparkSession, folder: str) -> DataFrame:
     from surveystar.plans import cooccurrence as CO
-    return CO.tech_cooccurrence_components(pairs(spark, folder))
+    return CO.tech_cooccurrence_components(pairs(spark, folder, LANGUAGES))
 
 
 def tech_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     from surveystar.plans import cooccurrence as CO
-    return CO.tech_pagerank(pairs(spark, folder))
+    return CO.tech_pagerank(pairs(spark, folder, LANGUAGES))
 
 
 def frequent_tech_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     from surveystar.plans import itemsets as IT
-    return IT.frequent_tech_itemsets(fact(spark, folder), pairs(spark, folder))
+    return IT.frequent_tech_itemsets(fact(spark, folder), pairs(spark, folder, LANGUAGES))
 
 
 def tech_association_rules(spark: SparkSession, folder: str) -> DataFrame:
     from surveystar.plans import itemsets as IT
-    return IT.tech_association_rules(fact(spark, folder), pairs(spark, folder))
+    return IT.tech_association_rules(fact(spark, folder), pairs(spark, folder, LANGUAGES))
 
 
 def tech_stack_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,7 +113,7 @@ def respondent_pay(fact: DataFrame, spec: SurveySpec = DEVELOPER_SURVEY) -> Data
         F.count(F.lit(1)).alias("rows"),
         F.sum(_usd(spec)).alias("usd_sum"),
         F.sum(_usd(spec).try_cast("decimal(38,2)")).alias("usd_exact"),
-        F.sum(cents(_usd(spec))).cast("bigint").alias("cents_sum"),
+        F.when(F.bool_and(cents(_usd(spec)).isNotNull()), F.try_sum(cents(_usd(spec)))).alias("cents_sum"),
     )
 
 

@@ -11,6 +11,7 @@ from surveystar.operators.dimensions import dimension_seed
 from surveystar.operators.star import load_star_schema
 from surveystar.plans.cooccurrence import connected_components
 from surveystar.plans.pay import language_pay_premium
+from surveystar.plans.usage import language_usage_pay
 from surveystar.sources.csv import EXPORT_COLUMNS, PUBLISHED_SPELLINGS, read_published_csv, read_survey_csv
 from surveystar.sources.sinks import ParquetSink
 from surveystar.streaming.incremental import incremental_load
@@ -77,6 +78,13 @@ def test_a_huge_negative_pay_leaves_the_other_mean_exact(spark):
     assert row.mean_non_users == 55_000 and row.non_users == 2
 
 
+def test_huge_negative_pays_leave_a_total_that_fits_or_none(spark):
+    fact = spark.createDataFrame([(1, -1e19), (2, -1e19), (3, 50_000.25), (4, -1e300), (5, -1e19), (5, 1e19)], "ResponseId long, `CompTotal(USD)` double")
+    pairs = spark.createDataFrame([("RespondentLanguage", i, 1 if i in (3, 5) else 2) for i in range(1, 6)], "bridge string, ResponseId long, id int")
+    got = {r.id: (r.fact_rows, r.total_cents) for r in language_usage_pay(fact, pairs, dimension_seed(labels(spark, LABELS))).collect()}
+    assert got == {1: (3, 5_000_025), 2: (3, None)}
+
+
 def test_a_long_path_is_one_component(spark):
     nodes = spark.createDataFrame([(i,) for i in range(6)], "id int")
     edges = spark.createDataFrame([(i, i + 1) for i in range(5)], "id_a int, id_b int")
