@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,26 @@ from surveystar.session import stored
 # are also exactly the bytes at which ``bytes.split()`` cuts.
 SPACES = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def in_small_batches(operator):
+    """Make an operator on a table hand its texts to Python a few hundred at a time.
+
+    Batches of texts take memory in the JVM and in each Python worker. This holds for what the
+    operator runs itself, and the session's setting is as before afterwards.
+    """
+    @wraps(operator)
+    def run(table: DataFrame, *args, **settings):
+        conf = table.sparkSession.conf
+        before = conf.get(_BATCH_ROWS)
+        conf.set(_BATCH_ROWS, str(min(500, int(before)) if int(before) > 0 else 500))
+        try:
+            return operator(table, *args, **settings)
+        finally:
+            conf.set(_BATCH_ROWS, before)
+
+    return run
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.llm.common import free_name, with_row_ids
+from surveystar.llm.common import free_name, in_small_batches, with_row_ids
 from surveystar.llm.simhash import fingerprint, groups
 from surveystar.session import stored
 
@@ -55,6 +55,7 @@ def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[start:start + _AT_ONCE]
 
 
+@in_small_batches
 def recurring_lines(texts: DataFrame, *, depth: int = 3, min_documents: int = 10, min_fixed: float = 0.5) -> DataFrame:
     """``row`` and ``at`` (from 0) of the lines that follow recurring templates.
 

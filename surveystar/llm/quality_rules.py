@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.llm.common import SPACES, free_name, with_row_ids
+from surveystar.llm.common import SPACES, free_name, in_small_batches, with_row_ids
 from surveystar.llm.simhash import fingerprint, groups
 from surveystar.session import stored
 
@@ -78,6 +78,7 @@ def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([part.drop(columns="text"), counts], axis=1).assign(print=[fingerprint(t) for t in part["text"]])
 
 
+@in_small_batches
 def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source", *, min_words: int = 20,
           max_repeated_percent: int = 30, min_documents: int = 10, min_own: float = 0.3) -> DataFrame:
     """The verdict on every document: ``doc_id``, its counts, ``base_failed`` and ``kept``.
