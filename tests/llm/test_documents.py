@@ -236,6 +236,8 @@ def test_ranking_prefers_held_out_prose_to_noise(spark):
     assert all(0 <= s <= 1 for s in score)
     alone = quality_ranking.fit(np.ones((3, 14)), np.array([True] * 3))
     assert (alone.score(np.ones((2, 14))) >= 0.3).all()
+    nothing = quality_ranking.fit(np.array([]), np.array([]) == 1)
+    assert np.allclose(nothing.score(np.array([quality_ranking.features(t) for t in ("", "some text")])), 0.3)
 
 
 def test_toxic_words_are_learned_and_found_in_other_texts(spark):
