@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import reduce, wraps
 
 from pyspark.sql import DataFrame
@@ -53,18 +52,6 @@ def with_row_ids(df: DataFrame, name: str) -> DataFrame:
     return stored(df.withColumn(name, F.monotonically_increasing_id()), "rows")
 
 
-def document_shape(text: str) -> int:
-    """One of 63 bits for the rough shape of a text: its number of lines and its length to
-    about a tenth.
-
-    Copies of a document, also edited ones, share one or two bits, however many there are;
-    different documents spread over all of them. A line that recurs under many bits therefore
-    recurs across documents, not merely across copies of one.
-    """
-    size = int(math.log(len(text) + 1, 1.1))
-    return 1 << (text.count("\n") * 31 + size) % 63
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: dict[int, int], doc_id: str = "doc_id",
                     text: str = "text") -> tuple[list[str], list[int]]:
     """Texts and labels to fit a classifier on: at most ``per_class[value]`` of each label value.

@@ -9,7 +9,7 @@ labelled documents, as is the step from a document's windows to its probability.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
@@ -20,10 +20,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveystar.llm.common import document_shape
+from surveystar.llm.simhash import fingerprint
 
-ORDINARY_WORDS = 2000
-TOXIC_WORDS = 400
 LEVEL = 3
 _COPIES = 3
 _LONG = 24
@@ -35,19 +33,19 @@ def windows(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-def _spread(texts: Sequence[str]) -> dict[str, int]:
-    """In how many document shapes each window, and each beginning of longer ones, occurs.
+def different(texts: Sequence[str], bits: int = 3) -> list[str]:
+    """``texts`` without those that nearly equal an earlier one, so that copies of one document
+    do not count as many."""
+    prints = np.array([fingerprint(t) for t in texts], dtype=np.int64)
+    return [t for i, t in enumerate(texts) if not (np.bitwise_count((prints[:i] ^ prints[i]).view(np.uint64)) <= bits).any()]
 
-    Shapes stand for documents, so that copies do not count as many. Beginnings gather what a
-    word's inflected forms have in common.
+
+def _spread(texts: Sequence[str]) -> Counter[str]:
+    """In how many texts each window, and each beginning of longer ones, occurs.
+
+    Beginnings gather what a word's inflected forms have in common.
     """
-    seen = defaultdict(set)
-    for text in texts:
-        shape = document_shape(text)
-        for word in set(windows(text)):
-            for part in {word, *(word[:n] for n in _STEMS)}:
-                seen[part].add(shape)
-    return {word: len(shapes) for word, shapes in seen.items()}
+    return Counter(part for text in texts for part in {part for w in set(windows(text)) for part in (w, *(w[:n] for n in _STEMS))})
 
 
 @dataclass(frozen=True)
@@ -99,13 +97,13 @@ def _logistic(rows: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarra
     return weights
 
 
-def _train(kinds: dict[bool, list[str]], min_shapes: int, min_lift: float) -> Model:
+def _train(kinds: dict[bool, list[str]], min_documents: int, min_lift: float) -> Model:
     """Dictionaries and evidence from toxic and other texts; no weights yet."""
     bad, good = _spread(kinds[True]), _spread(kinds[False])
     share = (len(kinds[False]) + 1) / (len(kinds[True]) + 1)
-    marks = [w for w, n in bad.items() if n >= min_shapes and len(w) >= 4 and n * share > min_lift * (good.get(w, 0) + 0.5)]
-    marks = sorted(marks, key=lambda w: (bad[w], w))[-TOXIC_WORDS:]
-    common = sorted(good, key=lambda w: (good[w], w))[-ORDINARY_WORDS:]
+    # The most frequent stand last, where matches are cheapest to name.
+    marks = sorted((w for w, n in bad.items() if n >= min_documents and n * share > min_lift * (good[w] + 0.5)), key=lambda w: (bad[w], w))
+    common = sorted((w for w, n in good.items() if n >= min_documents), key=lambda w: (good[w], w))
     ordinary = f" {' '.join(common)} ".encode()
     toxic = ordinary + f" {' '.join(marks)} ".encode()
 
@@ -116,23 +114,24 @@ def _train(kinds: dict[bool, list[str]], min_shapes: int, min_lift: float) -> Mo
     return Model(ordinary, toxic, evidence, np.zeros(4))
 
 
-def fit(texts: Sequence[str], toxic: Sequence[bool], *, folds: int = 3, min_shapes: int = 3, min_lift: float = 8.0) -> Model:
+def fit(texts: Sequence[str], toxic: Sequence[bool], *, folds: int = 3, min_documents: int = 5, min_lift: float = 8.0) -> Model:
     """Train on labelled texts.
 
-    The toxic dictionary takes windows from at least ``min_shapes`` different document shapes
-    that are at least ``min_lift`` times as frequent in toxic documents as in others. The
-    calibration of documents sees each text under dictionaries trained without it.
+    The toxic dictionary takes windows from at least ``min_documents`` toxic documents that are at
+    least ``min_lift`` times as frequent there as in others; the ordinary one takes windows from as
+    many other documents. Near-duplicates count as one document. The calibration of documents sees
+    each text under dictionaries trained without it.
     """
-    kinds = {label: [t or "" for t, own in zip(texts, toxic) if own == label] for label in (True, False)}
+    kinds = {label: different([t or "" for t, own in zip(texts, toxic) if own == label]) for label in (True, False)}
     rows, labels = [], []
     for fold in range(folds):
-        model = _train({label: [t for i, t in enumerate(found) if i % folds != fold] for label, found in kinds.items()}, min_shapes, min_lift)
+        model = _train({label: [t for i, t in enumerate(found) if i % folds != fold] for label, found in kinds.items()}, min_documents, min_lift)
         scorer = Scorer(model)
         for label, found in kinds.items():
             held = found[fold::folds]
             rows += [summary(scorer.evidence(t)) for t in held]
             labels += [float(label)] * len(held)
-    return replace(_train(kinds, min_shapes, min_lift), weights=_logistic(np.array(rows).reshape(-1, 4), np.array(labels)))
+    return replace(_train(kinds, min_documents, min_lift), weights=_logistic(np.array(rows).reshape(-1, 4), np.array(labels)))
 
 
 class Scorer:

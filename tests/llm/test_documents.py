@@ -257,3 +257,23 @@ def test_toxic_words_are_learned_and_found_in_other_texts(spark):
     assert np.mean([(s >= 0.3) == (i % 2 == 0) for i, s in enumerate(score[:60])]) > 0.9
     assert all(0 <= s < 0.3 for s in score[60:])
     assert 0 <= toxicity.Scorer(toxicity.fit([], []))("any text") <= 1
+
+
+def test_toxic_words_are_learned_from_texts_of_one_layout():
+    # The insults and the texts are made up for this test.
+    rng = random.Random(12)
+
+    def text(bad: bool) -> str:
+        words = " ".join(rng.choice(WORDS) for _ in range(40)).split()
+        return " ".join(words[:-2] + (["oaf", "gronkish"] if bad else words[-2:]))
+
+    scorer = toxicity.Scorer(toxicity.fit([text(i % 4 == 0) for i in range(200)], [i % 4 == 0 for i in range(200)]))
+    assert all((scorer(text(bad)) >= 0.3) == bad for bad in [True, False] * 20)
+
+
+def test_copies_of_a_toxic_text_do_not_make_its_words_toxic():
+    rng = random.Random(13)
+    one, rest = prose(rng, 200), [prose(rng, 5) for _ in range(60)]
+    assert toxicity.different([one, one, *rest, one + " end"]) == [one, *rest]
+    model = toxicity.fit([one] * 20 + rest, [True] * 20 + [False] * 60)
+    assert model.toxic.strip() == model.ordinary.strip()
