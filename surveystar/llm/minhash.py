@@ -9,11 +9,12 @@ skipped. What remains is confirmed on the full sets of word shingles.
 
 Large groups of copies would give a quadratic number of pairs. So the members of a posting list
 are first compared with its most typical one, and afterwards only members that this has not yet
-connected.
+connected. Lists with many such members are dealt anew by the rarest shingles of the full sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from operator import add
@@ -85,14 +86,24 @@ def _can_link(percent: int, matches: int) -> Column:
     return sizes & (_matches() >= matches)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int, size: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose full sets share ``percent`` of their union."""
+def _sets(docs: DataFrame, nodes: DataFrame, used: DataFrame, size: int) -> DataFrame:
+    """``node`` and ``packed``: the full shingle sets of the nodes in ``used``."""
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [shingles(t, size) for t in batch["text"]]
             yield pd.DataFrame({"id": batch["doc_id"], "key": [xxhash.xxh3_128_digest(s.tobytes()) for s in found],
                                 "packed": [s.tobytes() for s in found]})
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    # An id can stand on several rows; the key tells which of their texts the node is.
+    sets = (docs.join(used, F.col("doc_id") == F.col("used"), "left_semi").mapInPandas(packed, f"id {kind}, key binary, packed binary")
+            .join(nodes.select("node", "set_key"), (F.col("id") == F.col("node")) & (F.col("key") == F.col("set_key")))
+            .dropDuplicates(["node"]).select("node", "packed"))
+    return stored(sets, "sets")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int, size: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose full sets share ``percent`` of their union."""
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         def alike(x: bytes, y: bytes) -> bool:
@@ -103,49 +114,64 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int
 
     pairs = stored(pairs.select("a", "b").distinct(), "pairs")
     used = stored(pairs.select(F.col("a").alias("used")).union(pairs.select("b")).distinct(), "used")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    # An id can stand on several rows; the key tells which of their texts the node is.
-    sets = (docs.join(used, F.col("doc_id") == F.col("used"), "left_semi").mapInPandas(packed, f"id {kind}, key binary, packed binary")
-            .join(nodes.select("node", "set_key"), (F.col("id") == F.col("node")) & (F.col("key") == F.col("set_key")))
-            .dropDuplicates(["node"]).select("node", "packed"))
-    sets = stored(sets, "sets")
+    sets = _sets(docs, nodes, used, size)
     left, right = (sets.select(F.col("node").alias(own), F.col("packed").alias(f"set_{own}")) for own in "ab")
     return stored(pairs.join(left, "a").join(right, "b").where(similar("set_a", "set_b")).select("a", "b"), "links")
 
 
-def _open_pairs(members: DataFrame, ordered: DataFrame, can_link: Column, most_outside: int, matches: int) -> DataFrame:
-    """Pairs that can link members of one list which are in different components.
+def _open_lists(members: DataFrame) -> DataFrame:
+    """The ``members`` of lists that hold several components, with each list's largest one
+    (``main``) and the number of members outside it (``outside``)."""
+    parts = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    lists = (parts.groupBy("key").agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main"))
+             .where(F.col("main.n") < F.col("all"))
+             .select(F.col("key").alias("of"), F.col("main.component").alias("main"), (F.col("all") - F.col("main.n")).alias("outside")))
+    return stored(members.join(stored(lists, "lists"), F.col("key") == F.col("of")).drop("of"), "open")
+
+
+def _outside_pairs(members: DataFrame, can_link: Column) -> DataFrame:
+    """Pairs of one list in different components: members outside the largest one with all.
 
-    ``members`` has ``key`` (the list), ``at`` (the token's place among those of the member in
-    ``ordered``), ``component`` and ``own``. In a list, the members outside its largest component
-    are compared with all. If more than ``most_outside`` are, the list is split by a further
-    token that pairs must have in common.
+    Only members of opposite ``side`` (or both of side 0) meet.
     """
-    found = []
-    for level in range(1, matches + 1):
-        parts = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-        lists = stored(parts.groupBy("key").agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main"))
-                       .where(F.col("main.n") < F.col("all"))
-                       .select(F.col("key").alias("of"), F.col("main.component").alias("main"), (F.col("all") - F.col("main.n")).alias("outside")), "lists")
-        open_ = stored(members.join(lists, F.col("key") == F.col("of")).drop("of"), "open")
-        direct = F.lit(True) if level == matches else F.col("outside") <= most_outside
-        one = open_.where(direct).select("key", F.col("component").alias("cx"), "main", F.col("own").alias("x"))
-        other = open_.where(direct).select("key", F.col("component").alias("cy"), F.col("own").alias("y"))
-        once = (F.col("cy") == F.col("main")) | (F.col("x.node") < F.col("y.node"))
-        found.append(one.where(F.col("cx") != F.col("main")).join(other, "key").where((F.col("cx") != F.col("cy")) & once & can_link)
-                     .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
-        crowded = open_.where(~direct)
-        if level == matches or crowded.isEmpty():
-            return reduce(DataFrame.union, found)
-        until = F.size("tokens") - matches + level
-        members = (crowded.join(ordered.select(F.col("node").alias("of"), "tokens"), F.col("own.node") == F.col("of")).where(F.col("at") < until)
-                   .select("key", "component", "own", "tokens", F.explode(F.sequence(F.col("at") + 1, until)).alias("at"))
-                   .select(F.xxhash64("key", F.get("tokens.key", F.col("at"))).alias("key"), "at", "component", "own"))
-    raise AssertionError("unreachable")
+    one = members.select("key", F.col("component").alias("cx"), "main", F.col("side").alias("sx"), F.col("own").alias("x"))
+    other = members.select("key", F.col("component").alias("cy"), F.col("side").alias("sy"), F.col("own").alias("y"))
+    once = (F.col("cy") == F.col("main")) | (F.col("x.node") < F.col("y.node"))
+    return (one.where(F.col("cx") != F.col("main")).join(other, "key").where((F.col("sx") == -F.col("sy")) & (F.col("cx") != F.col("cy")) & once & can_link)
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+
+
+def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``members`` posted anew under their rarest shingles.
+
+    Two sets that share ``percent`` of their union differ in few shingles, so they have one in
+    common among the rarest of each. How many that takes depends on both sizes. Each member is
+    therefore posted once for every class of sizes (3 % wide) that a partner can have.
+    """
+    def exploded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for node, packed in zip(batch["node"], batch["packed"]):
+                yield pd.DataFrame({"node": node, "run": np.frombuffer(packed, np.int64)})
+
+    runs = stored(sets.mapInPandas(exploded, f"node {sets.schema['node'].dataType.simpleString()}, run long"), "runs")
+    counts = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+    ranked = runs.join(counts, "run").groupBy(F.col("node").alias("of")).agg(F.array_sort(F.collect_list(F.struct("n", "run"))).alias("runs"))
+    share, step = percent / 100, math.log(1.03)
+    size, partner = F.size("runs"), F.exp(F.col("other") * step)
+    # Rounding may only make the prefix longer.
+    common = F.ceil((size + partner) * (share / (1 + share)) - 1e-6)
+    prefix = F.greatest(F.lit(0), F.least(size, size - common + 1)).cast("int")
+    own = F.floor(F.log(size) / step + 1e-9)
+    reach = math.ceil(-math.log(share) / step) + 1
+    posted = (ranked.withColumn("class", own).withColumn("other", F.explode(F.sequence(F.col("class") - reach, F.col("class") + reach)))
+              .select("of", "class", "other", F.explode(F.slice("runs", F.lit(1), prefix)).alias("token")).where(F.col("token.n") > 1)
+              .select("of", F.xxhash64("token.run", F.least("class", "other"), F.greatest("class", "other")).alias("key"),
+                      F.signum(F.col("class") - F.col("other")).cast("int").alias("side")))
+    return members.join(posted, F.col("own.node") == F.col("of")).select("key", "side", "component", "own")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *, percent: int = 80, size: int = 5,
-                    matches: int = MATCHES, most_outside: int = 500) -> DataFrame:
+                    matches: int = MATCHES, most_outside: int = 50) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of each document.
 
     Documents are linked if their sets of ``size``-word shingles share at least ``percent`` of
@@ -153,6 +179,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     included; the document with that id is kept. Null texts and texts without words have an
     empty set and link with nothing. A row with a null id links nothing, has no component and is kept.
 
+    Where more than ``most_outside`` members of a posting list are outside its largest component,
+    their pairs are found by their rarest shingles instead, which loses none.
+
     With the default ``matches``, a pair that is just similar enough at 80 % is missed with a
     probability of about one in a million, at 85 % of one in a hundred million; the more similar
     a pair, the less likely it is missed.
@@ -170,8 +199,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ordered = stored(tokens.join(shared, "key").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("tokens"), F.sum("n").alias("common"))
                      .where(F.size("tokens") >= matches), "tokens")
     own = F.struct("node", F.col("n_shingles").alias("n"), "common", *_LANES).alias("own")
-    postings = stored(ordered.join(nodes, "node").select(own, F.posexplode(F.slice("tokens", 1, F.size("tokens") - matches + 1)).alias("at", "token"))
-                      .select(F.col("token.key").alias("key"), "at", "own"), "postings")
+    postings = stored(ordered.join(nodes, "node").select(own, F.explode(F.slice("tokens", 1, F.size("tokens") - matches + 1)).alias("token"))
+                      .select(F.col("token.key").alias("key"), "own"), "postings")
 
     # The most typical member of a list is the one whose tokens most others share.
     hubs = postings.groupBy(F.col("key").alias("of")).agg(F.max_by("own", F.struct("own.common", "own.node")).alias("y"))
@@ -181,8 +210,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        docs, nodes, percent, size)
     joined = components(first)
     members = (postings.join(joined, F.col("own.node") == F.col("node"), "left")
-               .select("key", "at", "own", F.coalesce("component", "own.node").alias("component")))
-    rest = _confirmed(_open_pairs(members, ordered, can_link, most_outside, matches), docs, nodes, percent, size)
+               .select("key", F.lit(0).alias("side"), "own", F.coalesce("component", "own.node").alias("component")))
+    open_ = _open_lists(members)
+    pairs = _outside_pairs(open_.where(F.col("outside") <= most_outside), can_link)
+    crowded = stored(open_.where(F.col("outside") > most_outside).select("component", "own").dropDuplicates(["component", "own"]), "crowded")
+    if not crowded.isEmpty():
+        sets = _sets(docs, nodes, crowded.select(F.col("own.node").alias("used")), size)
+        pairs = pairs.union(_outside_pairs(_open_lists(_rare_shingles(crowded, sets, percent)), can_link))
+    rest = _confirmed(pairs, docs, nodes, percent, size)
     linked = components(first.union(rest)).withColumnRenamed("node", "linked")
     found = nodes.join(linked, F.col("node") == F.col("linked"), "left").select(
         F.col("set_key").alias("of_set"), F.coalesce("component", "node").alias("component"))
