@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -115,6 +116,15 @@ def test_collocations_match_counting_every_phrase(spark, trie_size):
     assert len(got) == len(set(got)) and set(map(tuple, got)) == slow_collocations([(r[2], r[1]) for r in rows], 10, 40)
 
 
+def test_a_trie_holds_words_that_hundreds_of_words_follow():
+    rng = np.random.default_rng(3)
+    phrases = [f"w{first} w{second}" for first in range(400) for second in rng.choice(20_000, 300, replace=False)]
+    trie = collocations.Trie(["en"] * len(phrases), phrases, np.arange(len(phrases)))
+    asked = [*phrases[::97], "w1 w20000", "w20000 w1", "w401 w1"]
+    found = [list(trie.walk(trie.encode("en", phrase.encode().split())))[1][0] for phrase in asked]
+    assert found == [*range(0, len(phrases), 97), -1, -1, -1]
+
+
 def test_collocations_of_odd_tables(spark):
     docs = odd_documents(spark)
     assert {r.lang for r in collocations.collocations(docs, min_count=2).collect()} == {"en", "und"}
