@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from surveystar.streaming.monitors import first_arrivals, new_keys
+from surveystar.streaming.monitors import first_arrivals, new_keys, run_available
 
 
 def test_first_arrival_wins_across_and_within_batches(spark, tmp_path):
@@ -33,3 +33,19 @@ def test_first_arrival_wins_across_and_within_batches(spark, tmp_path):
     new_keys(first_arrivals(stream), out, checkpoint)
     got = sorted((r["ResponseId"], r["source_file"]) for r in spark.read.parquet(out).collect())
     assert got == [(1, "a.csv"), (2, "b.csv"), (3, "a.csv"), (4, "c.csv")]
+
+
+def test_a_respondent_is_new_only_once(spark, tmp_path):
+    landing = tmp_path / "landing"
+    # invented exports, one per micro-batch; respondent 1 answers in all of them
+    for day in (1, 2, 3):
+        path = str(landing / f"{day}")
+        landed = dt.datetime(2025, 6, day, 6)
+        spark.createDataFrame([(1, f"{day}.csv", landed), (10 + day, f"{day}.csv", landed)],
+                              "ResponseId long, source_file string, landed_at timestamp").coalesce(1).write.parquet(path)
+    stream = (spark.readStream.schema("ResponseId long, source_file string, landed_at timestamp")
+              .option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+              .option("maxFilesPerTrigger", 1).parquet(str(landing)))
+    out = str(tmp_path / "out")
+    run_available(first_arrivals(stream), out, str(tmp_path / "checkpoint"), "update")
+    assert sorted(r["ResponseId"] for r in spark.read.parquet(out).collect()) == [1, 11, 12, 13]
