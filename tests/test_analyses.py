@@ -14,6 +14,7 @@ from surveystar import jobs
 from surveystar.operators import screen
 from surveystar.operators.quantiles import grouped_median
 from surveystar.plans import cooccurrence as CO
+from surveystar.plans import models as M
 
 
 def test_grouped_median_with_a_hot_group(spark):
@@ -179,3 +180,10 @@ def test_pair_counts_without_a_self_join(spark):
                                "bridge string, ResponseId long, id int")
     got = sorted(tuple(r) for r in CO.cooccurrence_counts(df).collect())
     assert got == [(1, 1, 2), (1, 2, 2), (1, 3, 1), (2, 2, 3), (2, 3, 1), (3, 3, 1)]
+
+
+def test_training_examples_are_spread_by_their_number(spark):
+    parallel = spark.sparkContext.defaultParallelism
+    examples = spark.range(40 * parallel).coalesce(1)
+    sizes = M.spread_examples(examples, 10).rdd.glom().map(len).collect()
+    assert sum(sizes) == 40 * parallel and max(sizes) <= 20
