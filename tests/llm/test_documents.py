@@ -240,6 +240,20 @@ def test_ranking_prefers_held_out_prose_to_noise(spark):
     assert np.allclose(nothing.score(np.array([quality_ranking.features(t) for t in ("", "some text")])), 0.3)
 
 
+def test_ranking_learns_from_every_row_of_a_table(spark):
+    rng = np.random.default_rng(4)
+    n = 30_000
+    good = np.arange(n) % 3 > 0
+    rows = rng.normal(size=(n, 14)) + good[:, None] * np.linspace(0, 1, 14)
+    frame = spark.createDataFrame([(i, r.tolist(), bool(g)) for i, (r, g) in enumerate(zip(rows, good))], "doc_id long, features array<double>, good boolean")
+    spread, whole = quality_ranking.fit_table(frame), quality_ranking.fit(rows, good)
+    assert np.allclose(spread.centre, rows.mean(axis=0)) and np.allclose(spread.scale, rows.std(axis=0))
+    assert np.abs(spread.weights - whole.weights).max() < 0.02 and abs(spread.threshold - whole.threshold) < 0.05
+    assert np.isclose((spread.raw(rows) < spread.threshold).mean(), 1 / 3, atol=1e-3)
+    assert (quality_ranking.fit_table(frame.where("good")).score(rows) >= 0.3).all()
+    assert np.allclose(quality_ranking.fit_table(frame.limit(0)).score(rows), 0.3)
+
+
 def test_toxic_words_are_learned_and_found_in_other_texts(spark):
     # The insults and the texts are made up for this test.
     rng = random.Random(11)
