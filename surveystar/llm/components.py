@@ -15,7 +15,9 @@ def components(links: DataFrame) -> DataFrame:
     among its own and its neighbours', then the label of the node that this names, which
     roughly doubles how far labels travel. It ends when a pass changes nothing.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    # One pass over the links, which may be costly to find.
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(links.select(F.inline(ways)).distinct(), "links")
     labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
                     .select("node", F.least("node", "b").alias("component")), "labels")
     while True:

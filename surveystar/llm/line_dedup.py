@@ -10,14 +10,15 @@ names, dates or numbers differ, and go from every document that holds them.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveystar.llm.common import free_name, in_small_batches, with_row_ids
+from surveystar.llm.common import free_name, in_small_batches
 from surveystar.llm.simhash import fingerprint, groups
 from surveystar.session import stored
 
@@ -25,6 +26,8 @@ VARIABLE = "<*>"
 # Documents tokenised at a time: tokens take many times the memory of their text.
 _AT_ONCE = 200
 _HAS_DIGIT = re.compile(r"\d")
+# Wordings that are sent to every task, at most: 8 bytes each.
+_SENT = 4_000_000
 
 
 def parse(line: str, depth: int = 3, min_fixed: float = 0.5) -> tuple[int, int, str] | None:
@@ -55,29 +58,32 @@ def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[start:start + _AT_ONCE]
 
 
-@in_small_batches
-def recurring_lines(texts: DataFrame, *, depth: int = 3, min_documents: int = 10, min_fixed: float = 0.5) -> DataFrame:
-    """``row`` and ``at`` (from 0) of the lines that follow recurring templates.
+def _parsed(text: Column, depth: int, min_fixed: float) -> Column:
+    """The fingerprint of each text, and the place (from 0), leaf and wording of its lines that are not blank."""
+    @F.pandas_udf("print long, at array<int>, leaf array<long>, key array<long>")
+    def of(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for t in texts:
+            found = [(at, *line[:2]) for at, own in enumerate((t or "").split("\n")) if (line := parse(own, depth, min_fixed))]
+            rows.append((fingerprint(t), *(map(list, zip(*found)) if found else ([], [], []))))
+        return pd.DataFrame(rows, columns=["print", "at", "leaf", "key"])
 
-    ``texts`` has a unique ``row`` and its ``text``. A template recurs if its lines stand in at
-    least ``min_documents`` documents, however large the corpus. Near-duplicates count as one
-    document. At least the share ``min_fixed`` of its positions must be fixed.
-    """
-    texts = texts.where(F.col("text").isNotNull())
+    return of(text)
 
-    def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in _portions(batches):
-            yield pd.DataFrame([(row, at, *found[:2], own)
-                                for row, text, own in zip(part["row"], part["text"], map(fingerprint, part["text"]))
-                                for at, line in enumerate(text.split("\n")) if (found := parse(line, depth, min_fixed))],
-                               columns=["row", "at", "leaf", "key", "print"])
 
+def _recurring(texts: DataFrame, lines: DataFrame, depth: int, min_documents: int, min_fixed: float) -> DataFrame:
+    """The ``key`` of each wording that follows a recurring template.
+
+    ``texts`` has a unique ``row`` and its ``text``, ``lines`` what ``_parsed`` finds in them. A
+    template recurs if its lines stand in at least ``min_documents`` documents, however large the
+    corpus. Near-duplicates count as one document. At least the share ``min_fixed`` of its
+    positions must be fixed.
+    """
     def worded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in _portions(batches):
             yield pd.DataFrame([parse(lines[at], depth, min_fixed) for text, places in zip(part["text"], part["places"])
                                 if (lines := text.split("\n")) for at in places], columns=["leaf", "key", "line"])
 
-    lines = stored(texts.mapInPandas(parsed, "row long, at int, leaf long, key long, print long"), "lines")
     known = groups(lines.select(F.col("row").alias("doc_id"), "print"))
     seen = stored(lines.select("leaf", "key", "print").distinct().join(known, F.col("print") == F.col("of"))
                   .select("leaf", "key", "component_id").distinct(), "seen")
@@ -103,32 +109,53 @@ def recurring_lines(texts: DataFrame, *, depth: int = 3, min_documents: int = 10
     fitting = stored(words.join(general, (F.col("leaf") == F.col("of")) & fits).select("leaf", "key"), "fitting")
     shared = seen.join(fitting, ["leaf", "key"], "left_semi").groupBy("leaf").agg(documents).where(recurs).select("leaf")
 
-    recurring = keys.where(recurs).select("key").union(fitting.join(shared, "leaf", "left_semi").select("key"))
-    return lines.join(recurring, "key", "left_semi").select("row", "at")
+    return stored(keys.where(recurs).select("key").union(fitting.join(shared, "leaf", "left_semi").select("key")).distinct(), "recurring")
+
+
+def _without(spark: SparkSession, wordings: np.ndarray | None) -> Callable[[Column, Column, Column], Column]:
+    """Each text without the lines at the places ``at``, and their number. With sorted
+    ``wordings``, only lines whose ``key`` is one of them go."""
+    shared = spark.sparkContext.broadcast(wordings)
 
+    @F.pandas_udf("text string, n long")
+    def of(texts: pd.Series, at: pd.Series, key: pd.Series) -> pd.DataFrame:
+        known, rows = shared.value, []
+        for t, places, keys in zip(texts, at, key):
+            if known is not None:
+                places = places[known[np.searchsorted(known, keys).clip(max=len(known) - 1)] == keys] if len(known) else []
+            if places is not None and len(places):
+                gone = set(places)
+                t = "\n".join(line for i, line in enumerate(t.split("\n")) if i not in gone)
+            rows.append((t, 0 if places is None else len(places)))
+        return pd.DataFrame(rows, columns=["text", "n"])
+
+    return of
 
-def drop_recurring_lines(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
+
+@in_small_batches
+def drop_recurring_lines(docs: DataFrame, text: str = "text", *, depth: int = 3, min_documents: int = 10, min_fixed: float = 0.5,
+                         most_sent: int = _SENT) -> DataFrame:
     """``docs`` with the lines of recurring templates removed from ``text``, and the number of
     lines removed in a last column ``n_dropped`` (underscores added if the name is taken).
 
     Other lines stay as they are, blank ones too. A null text stays null; a text of template
-    lines only becomes empty. ``limits`` are those of ``recurring_lines``.
-    """
-    row, of, places, new, count = (free_name(docs, c) for c in ("row_id", "of_row", "places", "new_text", "n_dropped"))
-    rows = with_row_ids(docs, row)
-    found = recurring_lines(rows.select(F.col(row).alias("row"), F.col(text).alias("text")), **limits)
-    dropped = stored(found.groupBy(F.col("row").alias(of)).agg(F.collect_list("at").alias(places)), "dropped")
-
-    @F.pandas_udf("string")
-    def without(texts: pd.Series, places: pd.Series) -> pd.Series:
-        kept = []
-        for t, at in zip(texts, places):
-            if at is not None:
-                gone = set(at)
-                t = "\n".join(line for i, line in enumerate(t.split("\n")) if i not in gone)
-            kept.append(t)
-        return pd.Series(kept, dtype=object)
+    lines only becomes empty. A template recurs if its lines stand in at least ``min_documents``
+    documents, near-duplicates counted once.
 
-    return (rows.join(dropped, F.col(row) == F.col(of), "left").withColumn(new, without(F.col(text), F.col(places)))
-            .select(*[F.col(new).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns],
-                    F.coalesce(F.array_size(places), F.lit(0)).cast("long").alias(count)))
+    The texts stay where they are: up to ``most_sent`` recurring wordings go to them. If there are
+    more, texts and the places of such lines are joined.
+    """
+    row, parsed, of, places, new, count = (free_name(docs, c) for c in ("row_id", "parsed", "of_row", "places", "new_text", "n_dropped"))
+    # Written once, so that every later read sees the same row numbers.
+    rows = stored(docs.withColumns({row: F.monotonically_increasing_id(), parsed: _parsed(F.col(text), depth, min_fixed)}), "rows")
+    lines = rows.select(F.col(row).alias("row"), F.col(f"{parsed}.print").alias("print"),
+                        F.inline(F.arrays_zip(*[F.col(f"{parsed}.{c}").alias(c) for c in ("at", "leaf", "key")])))
+    recurring = _recurring(rows.select(F.col(row).alias("row"), F.col(text).alias("text")), lines, depth, min_documents, min_fixed)
+    if recurring.count() <= most_sent:
+        without = _without(docs.sparkSession, np.sort(recurring.toArrow()["key"].to_numpy()))
+        found = rows.withColumn(new, without(F.col(text), F.col(f"{parsed}.at"), F.col(f"{parsed}.key")))
+    else:
+        dropped = lines.join(recurring, "key", "left_semi").groupBy(F.col("row").alias(of)).agg(F.collect_list("at").alias(places))
+        joined = rows.join(stored(dropped, "dropped"), F.col(row) == F.col(of), "left")
+        found = joined.withColumn(new, _without(docs.sparkSession, None)(F.col(text), F.col(places), F.col(places)))
+    return found.select(*[F.col(f"{new}.text").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns], F.col(f"{new}.n").alias(count))

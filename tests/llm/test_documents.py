@@ -122,6 +122,22 @@ def test_line_removal_leaves_odd_rows_as_they_are(spark):
     assert line_dedup.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_texts_stay_in_place_while_recurring_lines_go(spark):
+    rng = random.Random(12)
+    own = [prose(rng, 1 + i % 9) for i in range(40)]
+    docs = table(spark, [f"{t}\nPage served on day {i} by host" for i, t in enumerate(own)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = line_dedup.drop_recurring_lines(docs)
+        assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+        joined = line_dedup.drop_recurring_lines(docs, most_sent=0)
+        assert sorted(got.collect()) == sorted(joined.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [r.text for r in got.orderBy("doc_id").collect()] == own
+
+
 def slow_fingerprint(text: str) -> int:
     words = text.encode().lower().split()
     parts = [b" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
