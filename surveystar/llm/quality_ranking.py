@@ -154,8 +154,10 @@ def fit_table(texts: DataFrame, *, ridge: float = 1e-3) -> Ranking:
 
     weights = _minimum(k, preferences, ridge)
     raw = reduce(add, [(v - float(c)) / float(s) * float(w) for v, c, s, w in zip(values, centre, scale, weights)])
-    threshold = texts.agg(F.percentile_approx(raw, n_bad / (n_good + n_bad), 100_000)).first()[0]
-    return Ranking(centre, scale, weights, threshold)
+    # Between the two scores around that rank, as a quantile is.
+    n = n_good + n_bad
+    below, above = texts.agg(F.percentile_approx(raw, [(n_bad - 0.5) / n, (n_bad + 0.5) / n], 100_000)).first()[0]
+    return Ranking(centre, scale, weights, below + (above - below) * n_good / n)
 
 
 def text_features(text: Column) -> Column:

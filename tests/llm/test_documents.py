@@ -266,6 +266,8 @@ def test_ranking_learns_from_every_row_of_a_table(spark):
     assert np.allclose(spread.centre, rows.mean(axis=0)) and np.allclose(spread.scale, rows.std(axis=0))
     assert np.abs(spread.weights - whole.weights).max() < 0.02 and abs(spread.threshold - whole.threshold) < 0.05
     assert np.isclose((spread.raw(rows) < spread.threshold).mean(), 1 / 3, atol=1e-3)
+    few, same = quality_ranking.fit_table(frame.where("doc_id < 900")), quality_ranking.fit(rows[:900], good[:900])
+    assert np.allclose(few.weights, same.weights) and np.isclose(few.threshold, same.threshold)
     assert (quality_ranking.fit_table(frame.where("good")).score(rows) >= 0.3).all()
     assert np.allclose(quality_ranking.fit_table(frame.limit(0)).score(rows), 0.3)
 
