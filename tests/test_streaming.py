@@ -49,3 +49,15 @@ def test_a_respondent_is_new_only_once(spark, tmp_path):
     out = str(tmp_path / "out")
     run_available(first_arrivals(stream), out, str(tmp_path / "checkpoint"), "update")
     assert sorted(r["ResponseId"] for r in spark.read.parquet(out).collect()) == [1, 11, 12, 13]
+
+
+def test_a_small_state_takes_few_partitions(spark, tmp_path):
+    # one invented export
+    landing, checkpoint = str(tmp_path / "landing"), tmp_path / "checkpoint"
+    spark.createDataFrame([(i % 5, "a.csv") for i in range(20)], "ResponseId long, source_file string").write.parquet(landing)
+    counts = spark.readStream.schema("ResponseId long, source_file string").parquet(landing).groupBy("ResponseId").count()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    run_available(counts, str(tmp_path / "out"), str(checkpoint), "complete", partitions=3)
+    assert sorted(p.name for p in (checkpoint / "state" / "0").iterdir() if p.name.isdigit()) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "out")).collect())) == [(i, 4) for i in range(5)]
