@@ -116,6 +116,20 @@ def test_collocations_match_counting_every_phrase(spark, trie_size):
     assert len(got) == len(set(got)) and set(map(tuple, got)) == slow_collocations([(r[2], r[1]) for r in rows], 10, 40)
 
 
+def test_one_trie_is_held_at_a_time(spark, monkeypatch):
+    # Made-up texts whose phrases need several tries.
+    texts = [f"alpha beta gamma{i % 7} delta{i % 7} epsilon{i % 5} zeta{i % 5}" for i in range(200)]
+    sent, broadcast = [], type(spark.sparkContext).broadcast
+
+    def watched(context, value):
+        assert not any(earlier._jbroadcast.isValid() for earlier in sent)
+        sent.append(broadcast(context, value))
+        return sent[-1]
+
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", watched)
+    assert collocations.collocations(table(spark, texts), trie_size=5).count() and len(sent) > 4
+
+
 def test_a_trie_holds_words_that_hundreds_of_words_follow():
     rng = np.random.default_rng(3)
     phrases = [f"w{first} w{second}" for first in range(400) for second in rng.choice(20_000, 300, replace=False)]
