@@ -9,7 +9,8 @@ skipped. What remains is confirmed on the full sets of word shingles.
 
 Large groups of copies would give a quadratic number of pairs. So the members of a posting list
 are first compared with its most typical one, and afterwards only members that this has not yet
-connected. Lists with many such members are dealt anew by the rarest shingles of the full sets.
+connected. Lists with many such members are dealt anew by the rarest shingles of the full sets,
+where parities of the sets rule out most pairs that are just not similar enough.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from surveystar.llm.components import components
 from surveystar.session import stored
 
 COORDINATES, MATCHES = 32, 14
+# Into so many cells the shingles of a set are dealt for its parities.
+_CELLS = 512
 # Odd factors that mix word hashes into shingles and shingles into coordinates.
 _FACTORS = np.random.default_rng(42).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 _LANES = [f"lanes{i}" for i in range(COORDINATES // 4)]
@@ -86,6 +89,25 @@ def _can_link(percent: int, matches: int) -> Column:
     return sizes & (_matches() >= matches)
 
 
+def _parities(packed: Column) -> Column:
+    """Which cells hold an odd number of a set's shingles, 64 cells to a long."""
+    @F.pandas_udf("array<long>")
+    def of(sets: pd.Series) -> pd.Series:
+        cells = [(np.frombuffer(own, np.uint64) % np.uint64(_CELLS)).astype(np.int64) for own in sets]
+        return pd.Series([np.packbits(np.bincount(c, minlength=_CELLS) % 2 == 1).view(np.int64) for c in cells])
+
+    return of(packed)
+
+
+def _few_differ(percent: int) -> Column:
+    """Whether the sets of ``x`` and ``y`` can share ``percent`` of their union, by their parities.
+
+    Every cell of different parity holds a shingle that only one of the sets has.
+    """
+    differing = reduce(add, [F.bit_count(F.col("x.odd")[i].bitwiseXOR(F.col("y.odd")[i])) for i in range(_CELLS // 64)])
+    return differing * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
+
+
 def _sets(docs: DataFrame, nodes: DataFrame, used: DataFrame, size: int) -> DataFrame:
     """``node`` and ``packed``: the full shingle sets of the nodes in ``used``."""
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,7 +168,8 @@ def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
 
     Two sets that share ``percent`` of their union differ in few shingles, so they have one in
     common among the rarest of each. How many that takes depends on both sizes. Each member is
-    therefore posted once for every class of sizes (3 % wide) that a partner can have.
+    therefore posted once for every class of sizes (3 % wide) that a partner can have. ``own`` also
+    gets the parities ``odd`` of the set.
     """
     def exploded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -167,7 +190,9 @@ def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
               .select("of", "class", "other", F.explode(F.slice("runs", F.lit(1), prefix)).alias("token")).where(F.col("token.n") > 1)
               .select("of", F.xxhash64("token.run", F.least("class", "other"), F.greatest("class", "other")).alias("key"),
                       F.signum(F.col("class") - F.col("other")).cast("int").alias("side")))
-    return members.join(posted, F.col("own.node") == F.col("of")).select("key", "side", "component", "own")
+    odd = sets.select("node", _parities(F.col("packed")).alias("odd"))
+    return (members.join(odd, F.col("own.node") == F.col("node")).select("component", F.col("own").withField("odd", F.col("odd")).alias("own"))
+            .join(posted, F.col("own.node") == F.col("of")).select("key", "side", "component", "own"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *, percent: int = 80, size: int = 5,
@@ -216,7 +241,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     crowded = stored(open_.where(F.col("outside") > most_outside).select("component", "own").dropDuplicates(["component", "own"]), "crowded")
     if not crowded.isEmpty():
         sets = _sets(docs, nodes, crowded.select(F.col("own.node").alias("used")), size)
-        pairs = pairs.union(_outside_pairs(_open_lists(_rare_shingles(crowded, sets, percent)), can_link))
+        pairs = pairs.union(_outside_pairs(_open_lists(_rare_shingles(crowded, sets, percent)), can_link & _few_differ(percent)))
     rest = _confirmed(pairs, docs, nodes, percent, size)
     linked = components(first.union(rest)).withColumnRenamed("node", "linked")
     found = nodes.join(linked, F.col("node") == F.col("linked"), "left").select(

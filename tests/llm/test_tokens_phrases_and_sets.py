@@ -181,6 +181,26 @@ def test_shingle_components_match_comparing_all_pairs(spark, most_outside):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_edits_just_below_the_limit_are_not_compared_in_full(spark, monkeypatch):
+    rng = random.Random(15)
+    # Made-up edits of one text: two of them share about 68 % of their shingles.
+    words = [f"w{i}" for i in range(300)]
+    texts = []
+    for i in range(120):
+        places = rng.sample(range(300), 6)
+        texts.append(" ".join(f"x{i}" if at in places else word for at, word in enumerate(words)))
+    compared, confirmed = [], minhash._confirmed
+
+    def watched(pairs, *args):
+        compared.append(pairs.distinct().count())
+        return confirmed(pairs, *args)
+
+    monkeypatch.setattr(minhash, "_confirmed", watched)
+    got = minhash.near_duplicates(table(spark, texts), percent=85, most_outside=2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == slow_components(dict(enumerate(texts)), 85)
+    assert compared[-1] < 300
+
+
 def test_shingle_components_of_odd_tables(spark):
     docs = odd_documents(spark).withColumn("component_id", F.lit("x"))
     nameless = spark.createDataFrame([(None, "one two", "en", "a", 1, "x")], docs.schema)
