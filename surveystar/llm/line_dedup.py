@@ -112,26 +112,33 @@ def _recurring(texts: DataFrame, lines: DataFrame, depth: int, min_documents: in
     return stored(keys.where(recurs).select("key").union(fitting.join(shared, "leaf", "left_semi").select("key")).distinct(), "recurring")
 
 
-def _without(spark: SparkSession, wordings: np.ndarray | None) -> Callable[[Column, Column, Column], Column]:
-    """Each text without the lines at the places ``at``, and their number. With sorted
-    ``wordings``, only lines whose ``key`` is one of them go."""
+def _marked(spark: SparkSession, wordings: np.ndarray | None) -> Callable[[Column, Column], Column]:
+    """For each text, whether the lines up to the last of the places ``at`` are among them, and
+    their number. With sorted ``wordings``, only places whose ``key`` is one of them count."""
     shared = spark.sparkContext.broadcast(wordings)
 
-    @F.pandas_udf("text string, n long")
-    def of(texts: pd.Series, at: pd.Series, key: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("gone array<boolean>, n long")
+    def of(at: pd.Series, key: pd.Series) -> pd.DataFrame:
         known, rows = shared.value, []
-        for t, places, keys in zip(texts, at, key):
+        for places, keys in zip(at, key):
             if known is not None:
                 places = places[known[np.searchsorted(known, keys).clip(max=len(known) - 1)] == keys] if len(known) else []
-            if places is not None and len(places):
-                gone = set(places)
-                t = "\n".join(line for i, line in enumerate(t.split("\n")) if i not in gone)
-            rows.append((t, 0 if places is None else len(places)))
-        return pd.DataFrame(rows, columns=["text", "n"])
+            n = 0 if places is None else len(places)
+            gone = np.zeros(max(places) + 1 if n else 0, dtype=bool)
+            if n:
+                gone[places] = True
+            rows.append((gone, n))
+        return pd.DataFrame(rows, columns=["gone", "n"])
 
     return of
 
 
+def _without(text: Column, marked: Column) -> Column:
+    """Each text without its lines that are ``marked``. Texts do not go to Python for this."""
+    kept = F.filter(F.split(text, "\n", -1), lambda line, at: ~F.coalesce(F.get(marked["gone"], at), F.lit(False)))
+    return F.when(marked["n"] > 0, F.array_join(kept, "\n")).otherwise(text)
+
+
 @in_small_batches
 def drop_recurring_lines(docs: DataFrame, text: str = "text", *, depth: int = 3, min_documents: int = 10, min_fixed: float = 0.5,
                          most_sent: int = _SENT) -> DataFrame:
@@ -145,17 +152,18 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", *, depth: int = 3,
     The texts stay where they are: up to ``most_sent`` recurring wordings go to them. If there are
     more, texts and the places of such lines are joined.
     """
-    row, parsed, of, places, new, count = (free_name(docs, c) for c in ("row_id", "parsed", "of_row", "places", "new_text", "n_dropped"))
+    row, parsed, of, places, marks, count = (free_name(docs, c) for c in ("row_id", "parsed", "of_row", "places", "marks", "n_dropped"))
     # Written once, so that every later read sees the same row numbers.
     rows = stored(docs.withColumns({row: F.monotonically_increasing_id(), parsed: _parsed(F.col(text), depth, min_fixed)}), "rows")
     lines = rows.select(F.col(row).alias("row"), F.col(f"{parsed}.print").alias("print"),
                         F.inline(F.arrays_zip(*[F.col(f"{parsed}.{c}").alias(c) for c in ("at", "leaf", "key")])))
     recurring = _recurring(rows.select(F.col(row).alias("row"), F.col(text).alias("text")), lines, depth, min_documents, min_fixed)
     if recurring.count() <= most_sent:
-        without = _without(docs.sparkSession, np.sort(recurring.toArrow()["key"].to_numpy()))
-        found = rows.withColumn(new, without(F.col(text), F.col(f"{parsed}.at"), F.col(f"{parsed}.key")))
+        marked = _marked(docs.sparkSession, np.sort(recurring.toArrow()["key"].to_numpy()))
+        found = rows.withColumn(marks, marked(F.col(f"{parsed}.at"), F.col(f"{parsed}.key")))
     else:
         dropped = lines.join(recurring, "key", "left_semi").groupBy(F.col("row").alias(of)).agg(F.collect_list("at").alias(places))
         joined = rows.join(stored(dropped, "dropped"), F.col(row) == F.col(of), "left")
-        found = joined.withColumn(new, _without(docs.sparkSession, None)(F.col(text), F.col(places), F.col(places)))
-    return found.select(*[F.col(f"{new}.text").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns], F.col(f"{new}.n").alias(count))
+        found = joined.withColumn(marks, _marked(docs.sparkSession, None)(F.col(places), F.col(places)))
+    return found.select(*[_without(F.col(text), F.col(marks)).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns],
+                        F.col(f"{marks}.n").alias(count))

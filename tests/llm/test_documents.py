@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -145,6 +146,15 @@ def slow_fingerprint(text: str) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_only_places_of_lines_go_to_python_to_remove_them(spark):
+    rng = random.Random(13)
+    own = [prose(rng, 1 + i % 9) for i in range(40)]
+    got = line_dedup.drop_recurring_lines(table(spark, [f"\nAll rights reserved here\n\n{t}\n" for t in own]))
+    assert [(r.text, r.n_dropped) for r in got.orderBy("doc_id").collect()] == [(f"\n\n{t}\n", 1) for t in own]
+    calls = re.findall(r"ArrowEvalPython \[(.*)\], \[", got._jdf.queryExecution().executedPlan().toString())
+    assert calls and not any("text#" in call for call in calls)
+
+
 def test_fingerprints_match_their_definition():
     rng = random.Random(5)
     for text in ["", " \n", "One", "one TWO", "É é a", prose(rng, 3), "x y " * 50]:
