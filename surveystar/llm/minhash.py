@@ -32,6 +32,8 @@ from surveystar.session import stored
 COORDINATES, MATCHES = 32, 14
 # Into so many cells the shingles of a set are dealt for its parities.
 _CELLS = 512
+# So many counters tell common shingles from rare ones.
+_COUNTERS = 1 << 20
 # Odd factors that mix word hashes into shingles and shingles into coordinates.
 _FACTORS = np.random.default_rng(42).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 _LANES = [f"lanes{i}" for i in range(COORDINATES // 4)]
@@ -163,36 +165,53 @@ def _outside_pairs(members: DataFrame, can_link: Column) -> DataFrame:
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
 
 
+def _counts(sets: DataFrame) -> np.ndarray:
+    """How many of the sets' shingles each of ``_COUNTERS`` counters has: never fewer than the sets with any one of them."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at, n = np.unique(np.frombuffer(b"".join(batch["packed"]), np.uint64) % np.uint64(_COUNTERS), return_counts=True)
+            yield pd.DataFrame({"at": at.astype(np.int32), "n": n})
+
+    found = sets.select("packed").mapInPandas(counted, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(_COUNTERS, dtype=np.int64)
+    counts[found["at"]] = found["n"]
+    return counts
+
+
 def _rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``members`` posted anew under their rarest shingles.
 
     Two sets that share ``percent`` of their union differ in few shingles, so they have one in
-    common among the rarest of each. How many that takes depends on both sizes. Each member is
-    therefore posted once for every class of sizes (3 % wide) that a partner can have. ``own`` also
-    gets the parities ``odd`` of the set.
+    common among the first of each, in any order that is the same for all sets. Rare ones come first
+    by ``_counts``, whose size is fixed however many shingles there are. How many it takes depends on
+    both sizes. Each member is therefore posted once for every class of sizes (3 % wide) that a
+    partner can have. ``own`` also gets the parities ``odd`` of the set.
     """
-    def exploded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts, share, step = _counts(sets), percent / 100, math.log(1.03)
+    reach = math.ceil(-math.log(share) / step) + 1
+
+    def posted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for node, packed in zip(batch["node"], batch["packed"]):
-                yield pd.DataFrame({"node": node, "run": np.frombuffer(packed, np.int64)})
-
-    runs = stored(sets.mapInPandas(exploded, f"node {sets.schema['node'].dataType.simpleString()}, run long"), "runs")
-    counts = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
-    ranked = runs.join(counts, "run").groupBy(F.col("node").alias("of")).agg(F.array_sort(F.collect_list(F.struct("n", "run"))).alias("runs"))
-    share, step = percent / 100, math.log(1.03)
-    size, partner = F.size("runs"), F.exp(F.col("other") * step)
-    # Rounding may only make the prefix longer.
-    common = F.ceil((size + partner) * (share / (1 + share)) - 1e-6)
-    prefix = F.greatest(F.lit(0), F.least(size, size - common + 1)).cast("int")
-    own = F.floor(F.log(size) / step + 1e-9)
-    reach = math.ceil(-math.log(share) / step) + 1
-    posted = (ranked.withColumn("class", own).withColumn("other", F.explode(F.sequence(F.col("class") - reach, F.col("class") + reach)))
-              .select("of", "class", "other", F.explode(F.slice("runs", F.lit(1), prefix)).alias("token")).where(F.col("token.n") > 1)
-              .select("of", F.xxhash64("token.run", F.least("class", "other"), F.greatest("class", "other")).alias("key"),
-                      F.signum(F.col("class") - F.col("other")).cast("int").alias("side")))
+                runs = np.frombuffer(packed, np.uint64)
+                often = counts[runs % np.uint64(_COUNTERS)]
+                order = np.lexsort((runs, often))
+                own = math.floor(math.log(len(runs)) / step + 1e-9)
+                others = np.arange(own - reach, own + reach + 1)
+                # Rounding may only make the prefix longer.
+                common = np.ceil((len(runs) + np.exp(others * step)) * (share / (1 + share)) - 1e-6)
+                prefix = np.clip(len(runs) - common + 1, 0, len(runs)).astype(int)
+                at = order[np.concatenate([np.arange(n) for n in prefix])]
+                rows = pd.DataFrame({"of": node, "run": runs[at].view(np.int64), "class": own, "other": np.repeat(others, prefix)})
+                yield rows[often[at] > 1]
+
+    kind = sets.schema["node"].dataType.simpleString()
+    lists = sets.mapInPandas(posted, f"of {kind}, run long, class int, other int").select(
+        "of", F.xxhash64("run", F.least("class", "other"), F.greatest("class", "other")).alias("key"),
+        F.signum(F.col("class") - F.col("other")).cast("int").alias("side"))
     odd = sets.select("node", _parities(F.col("packed")).alias("odd"))
     return (members.join(odd, F.col("own.node") == F.col("node")).select("component", F.col("own").withField("odd", F.col("odd")).alias("own"))
-            .join(posted, F.col("own.node") == F.col("of")).select("key", "side", "component", "own"))
+            .join(lists, F.col("own.node") == F.col("of")).select("key", "side", "component", "own"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *, percent: int = 80, size: int = 5,

@@ -181,14 +181,19 @@ def test_shingle_components_match_comparing_all_pairs(spark, most_outside):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
-def test_edits_just_below_the_limit_are_not_compared_in_full(spark, monkeypatch):
+def edits_of_one_text() -> list[str]:
+    """Made-up texts of 300 words: two of them share about 68 % of their shingles."""
     rng = random.Random(15)
-    # Made-up edits of one text: two of them share about 68 % of their shingles.
     words = [f"w{i}" for i in range(300)]
     texts = []
     for i in range(120):
         places = rng.sample(range(300), 6)
         texts.append(" ".join(f"x{i}" if at in places else word for at, word in enumerate(words)))
+    return texts
+
+
+def test_edits_just_below_the_limit_are_not_compared_in_full(spark, monkeypatch):
+    texts = edits_of_one_text()
     compared, confirmed = [], minhash._confirmed
 
     def watched(pairs, *args):
@@ -201,6 +206,21 @@ def test_edits_just_below_the_limit_are_not_compared_in_full(spark, monkeypatch)
     assert compared[-1] < 300
 
 
+def test_crowded_lists_do_not_take_a_row_per_shingle(spark, monkeypatch):
+    texts = edits_of_one_text()
+    written, stored = {}, minhash.stored
+
+    def watched(df, name):
+        table = stored(df, name)
+        written[name] = max(written.get(name, 0), table.count())
+        return table
+
+    monkeypatch.setattr(minhash, "stored", watched)
+    minhash.near_duplicates(table(spark, texts), percent=85, most_outside=2)
+    # The texts have 296 shingles each.
+    assert written["crowded"] == len(texts) and max(written.values()) < 50 * len(texts)
+
+
 def test_shingle_components_of_odd_tables(spark):
     docs = odd_documents(spark).withColumn("component_id", F.lit("x"))
     nameless = spark.createDataFrame([(None, "one two", "en", "a", 1, "x")], docs.schema)
